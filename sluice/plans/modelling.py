@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.operators import ml
+from sluice.operators import neighbours as nb
 from sluice.operators import stats as st
 from sluice.operators.relational import broadcast_if_small
 from sluice.plans.context import RequestWarehouse
@@ -496,3 +497,87 @@ def ward_hierarchical_clusters(spark: SparkSession, source_dir: str, reps: int =
         return RequestWarehouse(spark, source_dir).publish(out, "models", "ward_labels")
     finally:
         pts.unpersist()
+
+
+def kmeans_sweep(spark: SparkSession, source_dir: str, ks=(2, 3, 4, 5)) -> DataFrame:
+    """Inertia and mean silhouette of k-means (best of ten starts) for each k on the scaled honest features."""
+    _, scaled = _scaled_points(spark, source_dir)
+    pts = _persist(ml.assemble(scaled.select("request_id", *HONEST_FEATURES), HONEST_FEATURES))
+    out = []
+    try:
+        for k in ks:
+            model, cost = best_kmeans(pts, k)
+            labelled = model.transform(pts).select("request_id", *HONEST_FEATURES,
+                                                   F.col("prediction").cast("long").alias("cluster"))
+            scores, _ = nb.silhouette_scores(labelled, "request_id", HONEST_FEATURES, "cluster")
+            out.append((k, float(cost), float(scores["silhouette"].mean())))
+    finally:
+        pts.unpersist()
+    return spark.createDataFrame(out, "k int, inertia double, silhouette double")
+
+
+def silhouette_by_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean silhouette of the resolution bands in scaled feature space, per band and overall."""
+    w = RequestWarehouse(spark, source_dir)
+    e = _complete(w.enriched.select("request_id", "resolution_band", *HONEST_FEATURES)
+                  .withColumn("is_digital", F.col("is_digital").cast("int")), ["resolution_band"] + HONEST_FEATURES)
+    scaled = _persist(ml.apply_scaler(e, ml.fit_scaler(e, HONEST_FEATURES)))
+    try:
+        scores, sizes = nb.silhouette_scores(scaled, "request_id", HONEST_FEATURES, "resolution_band")
+    finally:
+        scaled.unpersist()
+    rows = [(b, int(sizes[b]), float(scores.loc[scores["resolution_band"] == b, "silhouette"].mean()))
+            for b in sorted(sizes)]
+    rows.append(("all", int(sum(sizes.values())), float(scores["silhouette"].mean())))
+    return spark.createDataFrame(rows, "band string, points bigint, mean_silhouette double")
+
+
+KNN_K = 15
+
+
+def _knn_split(spark: SparkSession, source_dir: str):
+    split = _persist(_split_labelled(_labelled(spark, source_dir)))
+    train_raw, test_raw = split.filter(~F.col("is_test")), split.filter(F.col("is_test"))
+    med = ml.fit_medians(train_raw, HONEST_FEATURES)
+    return split, ml.fill_medians(train_raw, med), ml.fill_medians(test_raw, med)
+
+
+def knn_sla(spark: SparkSession, source_dir: str) -> DataFrame:
+    """15-nearest-neighbour vote for the SLA label on raw and on standardized features, scored on the hold-out."""
+    split, train, test = _knn_split(spark, source_dir)
+    out = []
+    try:
+        for variant in ("unscaled", "scaled"):
+            tr, te = train, test
+            if variant == "scaled":
+                sc = ml.fit_scaler(train, HONEST_FEATURES)
+                tr, te = ml.apply_scaler(train, sc), ml.apply_scaler(test, sc)
+            n, correct = nb.knn_accuracy(tr, te, "request_id", HONEST_FEATURES, "label", KNN_K)
+            out.append((variant, n, correct / n if n else None))
+    finally:
+        split.unpersist()
+    return spark.createDataFrame(out, "variant string, test_rows bigint, accuracy double")
+
+
+def compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test accuracy of five SLA classifiers on one stratified hold-out, ranked."""
+    ensure_checkpoint_dir(spark)
+    results = {}
+    split, train, test = _prepared_split(spark, source_dir, HONEST_FEATURES, scale=True)
+    try:
+        n = train.count()
+        results["logistic"] = ml.accuracy(_logistic(n).fit(train).transform(test), "label")
+        results["tree"] = ml.accuracy(DecisionTreeClassifier(maxDepth=4, maxBins=MAX_BINS, seed=SEED)
+                                      .fit(train).transform(test), "label")
+        results["forest"] = ml.accuracy(_forest(FOREST_TREES).fit(train).transform(test), "label")
+        results["boosted"] = ml.accuracy(GBTClassifier(maxIter=BOOSTED_TREES, maxDepth=BOOSTED_DEPTH,
+                                                       stepSize=BOOSTED_STEP, maxBins=MAX_BINS, seed=SEED,
+                                                       checkpointInterval=10).fit(train).transform(test), "label")
+        total, correct = nb.knn_accuracy(train, test, "request_id", HONEST_FEATURES, "label", KNN_K)
+        results["knn"] = correct / total if total else None
+    finally:
+        for d in (split, train, test):
+            d.unpersist()
+    ranked = sorted(results, key=lambda m: (-(results[m] or 0.0), m))
+    return spark.createDataFrame([(m, results[m], ranked.index(m) + 1) for m in sorted(results)],
+                                 "model string, accuracy double, rank int")
