@@ -97,8 +97,11 @@ def stage_requests(raw: DataFrame) -> DataFrame:
 
 
 def enrich_requests(staged: DataFrame, services: DataFrame, channels: DataFrame,
-                    districts: DataFrame, departments: DataFrame) -> DataFrame:
-    """Join the four dimensions (left: orphans keep NULLs) and derive calendar and SLA columns."""
+                    districts: DataFrame, departments: DataFrame, extra: list[str] | tuple = ()) -> DataFrame:
+    """Join the four dimensions (left: orphans keep NULLs) and derive calendar and SLA columns.
+
+    ``extra`` names input columns carried through in front of the output.
+    """
     svc = services.select("service_id", "service_name", F.col("category").alias("service_category"),
                           "target_resolution_hours")
     chn = channels.select("channel_id", "channel_name", "is_digital")
@@ -115,6 +118,7 @@ def enrich_requests(staged: DataFrame, services: DataFrame, channels: DataFrame,
     }
     out = joined.withColumns(derived)
     return out.select(
+        *extra,
         "request_id", "submitted_at", "resolved_at", "status", "priority", "resolution_hours",
         "satisfaction_score", "citizen_age_band", "has_invalid_duration", "has_impossible_timestamps",
         "service_id", "service_name", "service_category", "target_resolution_hours",
