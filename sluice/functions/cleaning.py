@@ -19,33 +19,32 @@ MONTH_ABBREVIATIONS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN",
                        "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
 
 
-def _group(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).try_cast("int")
+def _field(c: Column, start: int, length: int) -> Column:
+    return F.substring(c, start, length).try_cast("int")
 
 
 def parse_iso_timestamp(column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to a zone-less timestamp; anything else is NULL.
 
-    The value is assembled from its fields, so it does not depend on the
-    session time zone (a zoned parse would move times inside a DST gap).
+    One anchored pattern check, then fixed-position fields. The value is
+    assembled from its fields, so it does not depend on the session time zone
+    (a zoned parse would move times inside a DST gap); impossible dates give NULL.
     """
     c = col_of(column)
-    p = ISO_TIMESTAMP
-    built = F.try_make_timestamp_ntz(_group(c, p, 1), _group(c, p, 2), _group(c, p, 3),
-                                     _group(c, p, 4), _group(c, p, 5), _group(c, p, 6))
-    return F.when(c.rlike(p), built)
+    built = F.try_make_timestamp_ntz(_field(c, 1, 4), _field(c, 6, 2), _field(c, 9, 2),
+                                     _field(c, 12, 2), _field(c, 15, 2), _field(c, 18, 2))
+    return F.when(c.rlike(ISO_TIMESTAMP), built)
 
 
 def parse_day_month_name_timestamp(column) -> Column:
     """``dd-MMM-yyyy HH:mm`` text (English month abbreviation, any case) to a zone-less timestamp."""
     c = col_of(column)
-    p = DAY_MONTH_NAME_TIMESTAMP
     months = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS)
                             for x in (F.lit(m), F.lit(i + 1))])
-    month = F.try_element_at(months, F.upper(F.regexp_extract(c, p, 2)))
-    built = F.try_make_timestamp_ntz(_group(c, p, 3), month, _group(c, p, 1),
-                                     _group(c, p, 4), _group(c, p, 5), F.lit(0))
-    return F.when(c.rlike(p), built)
+    month = F.try_element_at(months, F.upper(F.substring(c, 4, 3)))
+    built = F.try_make_timestamp_ntz(_field(c, 8, 4), month, _field(c, 1, 2),
+                                     _field(c, 13, 2), _field(c, 16, 2), F.lit(0))
+    return F.when(c.rlike(DAY_MONTH_NAME_TIMESTAMP), built)
 
 
 def parse_mixed_timestamp(column) -> Column:
