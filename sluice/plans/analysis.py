@@ -273,3 +273,45 @@ def url_paths_and_parameters(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = read_table(spark, source_dir, "pages")
     return pages.select("page_id", url_path("url").alias("path"), url_parameter("url", "utm_source").alias("utm_source"))
 
+
+
+def service_target_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every change of a service's resolution target in the catalogue history, with old and new target.
+
+    Built from the type-2 history: consecutive versions of a service (by
+    valid_from) whose targets differ; the change takes effect on the later
+    version's valid_from. Renames and category fixes that keep the target are
+    not revisions.
+    """
+    from sluice.plans.history import replay_history
+    history = replay_history(RequestWarehouse(spark, source_dir).table("service_catalog_extracts"))
+    w = Window.partitionBy("service_id").orderBy("valid_from")
+    prev = history.withColumn("old_target", F.lag("target_resolution_hours").over(w)).withColumn(
+        "prev_to", F.lag("valid_to").over(w))
+    changed = prev.filter(F.col("old_target").isNotNull()
+                          & ~F.col("old_target").eqNullSafe(F.col("target_resolution_hours"))
+                          & F.col("prev_to").eqNullSafe(F.col("valid_from")))
+    return changed.select("service_id", "service_name", F.col("valid_from").alias("changed_on"), "old_target",
+                          F.col("target_resolution_hours").alias("new_target"))
+
+
+def sla_gap_digital(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per service category: median hours and SLA met rate for digital and other channels, and their gaps.
+
+    Medians are interpolated over requests with hours (open ones included, as
+    in the mart); rates are over labelled requests. A category without one of
+    the two channel groups has NULL gaps.
+    """
+    e = RequestWarehouse(spark, source_dir).enriched.filter(
+        F.col("service_category").isNotNull() & F.col("is_digital").isNotNull())
+    hours = F.col("resolution_hours").cast("double")
+    dig, oth = F.col("is_digital"), ~F.col("is_digital")
+    out = e.groupBy("service_category").agg(
+        F.percentile(F.when(dig, hours), 0.5).alias("median_digital"),
+        F.percentile(F.when(oth, hours), 0.5).alias("median_other"),
+        F.avg(F.when(dig, F.col("sla_met"))).alias("met_rate_digital"),
+        F.avg(F.when(oth, F.col("sla_met"))).alias("met_rate_other"))
+    return out.select("service_category", "median_digital", "median_other",
+                      (F.col("median_other") - F.col("median_digital")).alias("median_gap"),
+                      "met_rate_digital", "met_rate_other",
+                      (F.col("met_rate_digital") - F.col("met_rate_other")).alias("met_rate_gap"))

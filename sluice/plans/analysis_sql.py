@@ -238,3 +238,17 @@ SELECT page_id,
        nullif(split_part(split_part(url, 'utm_source=', 2), '&', 1), '') AS utm_source
 FROM s
 """
+
+SLA_GAP_DIGITAL_SQL = "WITH " + ENRICHED_CTE + """,
+g AS (
+    SELECT service_category,
+           quantile_cont(CAST(resolution_hours AS DOUBLE), 0.5) FILTER (WHERE is_digital) AS median_digital,
+           quantile_cont(CAST(resolution_hours AS DOUBLE), 0.5) FILTER (WHERE NOT is_digital) AS median_other,
+           avg(sla_met) FILTER (WHERE is_digital) AS met_rate_digital,
+           avg(sla_met) FILTER (WHERE NOT is_digital) AS met_rate_other
+    FROM enriched WHERE service_category IS NOT NULL AND is_digital IS NOT NULL GROUP BY 1
+)
+SELECT service_category, median_digital, median_other, median_other - median_digital AS median_gap,
+       met_rate_digital, met_rate_other, met_rate_digital - met_rate_other AS met_rate_gap
+FROM g
+"""

@@ -117,3 +117,13 @@ SELECT request_id, CAST(target_at_submission AS INTEGER) AS target_at_submission
              WHEN resolution_hours <= target_at_submission THEN 1 ELSE 0 END) IS DISTINCT FROM sla_met_current AS changed
 FROM j
 """
+
+SERVICE_TARGET_REVISIONS_SQL = "WITH " + HISTORY_CTE + """,
+p AS (SELECT *, lag(target_resolution_hours) OVER (PARTITION BY service_id ORDER BY valid_from) AS old_target,
+             lag(valid_to) OVER (PARTITION BY service_id ORDER BY valid_from) AS prev_to
+      FROM history)
+SELECT service_id, service_name, valid_from AS changed_on, old_target, target_resolution_hours AS new_target
+FROM p
+WHERE old_target IS NOT NULL AND old_target IS DISTINCT FROM target_resolution_hours
+  AND prev_to IS NOT DISTINCT FROM valid_from
+"""
