@@ -35,7 +35,7 @@ CANDIDATE_FEATURES = HONEST_FEATURES + ["satisfaction_score"]
 # Every non-label column of the feature table.
 ALL_FEATURES = ["resolution_hours"] + HONEST_FEATURES + ["satisfaction_score"]
 FOREST_TREES = 300
-FOREST_DEPTH = 10
+FOREST_DEPTH = 8
 BOOSTED_TREES = 300
 BOOSTED_DEPTH = 4
 BOOSTED_STEP = 0.1
@@ -170,7 +170,7 @@ def decision_tree_depth_sweep(spark: SparkSession, source_dir: str, depths=range
 
 def _forest(trees: int, seed: int = SEED, min_leaf: int = 1, depth: int = FOREST_DEPTH) -> RandomForestClassifier:
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=MAX_BINS, minInstancesPerNode=min_leaf,
-                                  featureSubsetStrategy="sqrt", seed=seed)
+                                  featureSubsetStrategy="sqrt", seed=seed, maxMemoryInMB=512)
 
 
 def resolution_band_forest(spark: SparkSession, source_dir: str) -> DataFrame:
