@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.functions.common import ntz_literal
+
 from sluice.operators.relational import broadcast_if_small, compare_counts
 
 
@@ -112,7 +114,7 @@ def unique_combination_of_columns(df: DataFrame, columns: Sequence[str]) -> Data
 def recency(df: DataFrame, field: str, as_of: dt.datetime, interval: dt.timedelta,
             group_by: Sequence[str] = ()) -> DataFrame:
     """Groups whose newest value is older than ``as_of - interval``; groups without rows cannot appear."""
-    threshold = F.lit(as_of - interval).cast("timestamp_ntz")
+    threshold = ntz_literal(as_of - interval)
     grouped = df.filter(F.col(field).isNotNull())
     grouped = grouped.groupBy(*group_by) if group_by else grouped.groupBy()
     return grouped.agg(F.max(field).alias("newest")).filter(F.col("newest") < threshold)
@@ -123,7 +125,7 @@ def freshness(df: DataFrame, loaded_at: Column, as_of: dt.datetime,
     """One row: the newest value, its age in whole seconds at ``as_of``, and pass / warn / error."""
     newest = F.max(loaded_at).alias("newest")
     out = df.agg(newest)
-    age = F.timestamp_diff("SECOND", F.col("newest"), F.lit(as_of).cast("timestamp_ntz"))
+    age = F.timestamp_diff("SECOND", F.col("newest"), ntz_literal(as_of))
     out = out.withColumn("age_seconds", age.cast("long"))
     status = (F.when(F.col("age_seconds") > int(error_after.total_seconds()), "error")
               .when(F.col("age_seconds") > int(warn_after.total_seconds()), "warn")

@@ -12,6 +12,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,35 +88,53 @@ def skew(df: DataFrame, column: str) -> DataFrame:
     return agg.select("n", "mean", "median", adjusted.alias("skew"))
 
 
-def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair on pairwise-complete rows, in one pass.
+def corr_matrix(df: DataFrame, columns: Sequence[str], rel_tol: float = 1e-12) -> DataFrame:
+    """Pearson correlation of every ordered pair on pairwise-complete rows, in one pass over the rows.
 
-    NULL when fewer than two complete rows or either side is constant there;
-    the diagonal is exactly 1 where defined.
+    Each task turns its rows into a numpy block (NULL as NaN) shifted by the
+    column means, and computes all pairwise-complete counts, sums, sums of
+    squares and cross products as a few matrix products; the per-task k x k
+    matrices are summed. NULL when fewer than two complete rows or either side
+    is constant there (variance within ``rel_tol`` of zero); the diagonal is
+    exactly 1 where defined.
     """
+    spark = df.sparkSession
     cols = list(columns)
-    aggs = []
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        x, y = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        xm, ym = F.when(both, x), F.when(both, y)
-        aggs += [F.count_if(both).alias(f"n_{i}_{j}"), F.covar_samp(xm, ym).alias(f"c_{i}_{j}"),
-                 F.stddev_samp(xm).alias(f"sx_{i}_{j}"), F.stddev_samp(ym).alias(f"sy_{i}_{j}")]
-    wide = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        n = F.col(f"n_{i}_{j}")
-        sx, sy = F.col(f"sx_{i}_{j}"), F.col(f"sy_{i}_{j}")
-        defined = (n >= 2) & (sx > 0) & (sy > 0)
-        r = F.when(defined, F.lit(1.0) if i == j else
-                   F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.col(f"c_{i}_{j}"), sx * sy))))
-        structs.append(F.struct(F.lit(cols[i]).alias("x"), F.lit(cols[j]).alias("y"),
-                                n.cast("long").alias("n"), r.alias("r")))
-        if i != j:
-            structs.append(F.struct(F.lit(cols[j]).alias("x"), F.lit(cols[i]).alias("y"),
-                                    n.cast("long").alias("n"), r.alias("r")))
-    return wide.select(F.inline(F.array(*structs)))
+    k = len(cols)
+    data = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    means = data.agg(*[F.avg(f"c{i}") for i in range(k)]).first()
+    shift = np.array([m if m is not None else 0.0 for m in means])
+
+    def partial(batches):
+        acc = np.zeros((4, k, k))
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float) - shift
+            present = ~np.isnan(x)
+            m = present.astype(float)
+            xz = np.where(present, x, 0.0)
+            acc[0] += m.T @ m
+            acc[1] += xz.T @ m
+            acc[2] += (xz * xz).T @ m
+            acc[3] += xz.T @ xz
+        yield pd.DataFrame({"blob": [acc.ravel().tolist()]})
+
+    blobs = data.mapInPandas(partial, "blob array<double>").collect()
+    tot = np.sum([np.array(b["blob"]).reshape(4, k, k) for b in blobs], axis=0) if blobs else np.zeros((4, k, k))
+    n, sx, sxx, sxy = tot
+    rows = []
+    for i in range(k):
+        for j in range(k):
+            nij = n[i, j]
+            r = None
+            if nij >= 2:
+                sum_x, sum_y = sx[i, j], sx[j, i]
+                vx = sxx[i, j] - sum_x * sum_x / nij
+                vy = sxx[j, i] - sum_y * sum_y / nij
+                if vx > rel_tol * max(sxx[i, j], 1e-300) and vy > rel_tol * max(sxx[j, i], 1e-300):
+                    r = 1.0 if i == j else float(np.clip((sxy[i, j] - sum_x * sum_y / nij) / np.sqrt(vx * vy),
+                                                         -1.0, 1.0))
+            rows.append((cols[i], cols[j], int(nij), r))
+    return spark.createDataFrame(rows, "x string, y string, n bigint, r double")
 
 
 def cumulative_below(counts: DataFrame, keys: Sequence[str], value: str, measures: Sequence[str],
