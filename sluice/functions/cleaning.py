@@ -104,3 +104,10 @@ def parse_currency(column, prefix: str = "SAR") -> Column:
     c = col_of(column)
     cleaned = F.trim(F.regexp_replace(F.regexp_replace(c, prefix, ""), ",", ""))
     return cleaned.try_cast("double")
+
+
+def nullcheck_table(df):
+    """Every string column with empty text turned into NULL; other columns untouched."""
+    from pyspark.sql import types as T
+    return df.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType)
+                       else F.col(f.name) for f in df.schema.fields])

@@ -257,3 +257,27 @@ def ward_labels(centres: np.ndarray, weights: np.ndarray, cuts) -> dict[int, np.
         if len(members) in wanted:
             record(len(members))
     return out
+
+
+def classification_report(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Precision, recall, F1 and support per class, plus macro and support-weighted means, from one aggregation."""
+    counts = df.groupBy(F.col(label).alias("actual"), F.col(prediction).alias("predicted")).agg(
+        F.count(F.lit(1)).alias("n")).collect()
+    classes = sorted({r["actual"] for r in counts} | {r["predicted"] for r in counts})
+    n = {(r["actual"], r["predicted"]): r["n"] for r in counts}
+    rows = []
+    for c in classes:
+        tp = n.get((c, c), 0)
+        pred = sum(v for (a, p), v in n.items() if p == c)
+        sup = sum(v for (a, p), v in n.items() if a == c)
+        prec = tp / pred if pred else 0.0
+        rec = tp / sup if sup else 0.0
+        f1 = 2 * prec * rec / (prec + rec) if prec + rec else 0.0
+        rows.append((str(c), prec, rec, f1, sup))
+    total = sum(r[4] for r in rows)
+    for name, weights in (("macro avg", [1.0] * len(rows)), ("weighted avg", [r[4] for r in rows])):
+        wsum = sum(weights) or 1.0
+        rows.append((name, *[sum(w * r[i] for w, r in zip(weights, rows[:len(classes)])) / wsum for i in (1, 2, 3)],
+                     total))
+    return df.sparkSession.createDataFrame(rows, "class string, precision double, recall double, f1 double, "
+                                                 "support bigint")
