@@ -45,6 +45,16 @@ def stratified_split(df: DataFrame, key: str, label: str | None, test_fraction:
     return df.join(flagged.drop(*classes), key)
 
 
+def hash_split(df: DataFrame, key: str, test_fraction: float = 0.25, seed: int = 42) -> DataFrame:
+    """Add ``is_test`` from a seeded hash of the key: reproducible, independent of partitioning, one pass.
+
+    The test share is ``test_fraction`` in expectation (not exactly); use
+    ``stratified_split`` when class shares must be kept exactly.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1_000_000))
+    return df.withColumn("is_test", bucket < F.lit(int(round(test_fraction * 1_000_000))))
+
+
 def fit_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Exact median (average of the two middle values for an even count) of each column's non-NULL values."""
     row = df.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in columns]).first()

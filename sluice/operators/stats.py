@@ -302,13 +302,12 @@ def box_stats(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     vc = src.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
     joined = vc.join(broadcast_if_small(q), list(keys))
     inside = (F.col("v") >= F.col("__lo")) & (F.col("v") <= F.col("__hi"))
-    agg = joined.groupBy(*keys, "q1", "median", "q3").agg(
+    # The whiskers are the extreme values inside the fences, so a value lies outside the whiskers
+    # exactly when it lies outside the fences: one aggregation gives both.
+    return joined.groupBy(*keys, "q1", "median", "q3").agg(
         F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),
-        F.max(F.when(inside, F.col("v"))).alias("upper_whisker"))
-    out_counts = joined.join(broadcast_if_small(agg.select(*keys, "lower_whisker", "upper_whisker")), list(keys)) \
-        .groupBy(*keys).agg(F.sum(F.when((F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker")),
-                                         F.col("c")).otherwise(0)).alias("outliers"))
-    return agg.join(out_counts, list(keys))
+        F.max(F.when(inside, F.col("v"))).alias("upper_whisker"),
+        F.sum(F.when(~inside, F.col("c")).otherwise(0)).alias("outliers"))
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -108,7 +108,7 @@ def logistic_gd_loss_curve(spark: SparkSession, source_dir: str, lr: float = 0.3
 def linear_regression_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least squares for resolution hours on the honest features: coefficients and held-out MAE, RMSE, R2."""
     rows = _complete(_features(spark, source_dir), ["resolution_hours"] + HONEST_FEATURES)
-    split = ml.stratified_split(rows, "request_id", None, TEST_FRACTION, SEED)
+    split = ml.hash_split(rows, "request_id", TEST_FRACTION, SEED)
     data = _persist(ml.assemble(split.withColumn("label", F.col("resolution_hours").cast("double"))
                                 .withColumns({c: F.col(c).cast("double") for c in HONEST_FEATURES}), HONEST_FEATURES))
     try:
