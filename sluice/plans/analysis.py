@@ -69,7 +69,7 @@ def priority_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def resolution_stats_by_priority(spark: SparkSession, source_dir: str) -> DataFrame:
     fact = RequestWarehouse(spark, source_dir).fact
-    out = st.group_stats(fact.filter(F.col("resolution_hours").isNotNull()), ["priority"], "resolution_hours")
+    out = st.group_stats(fact, ["priority"], "resolution_hours")
     return out.select("priority", F.col("count").cast("long"), "mean", "median", "std")
 
 

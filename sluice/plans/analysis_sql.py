@@ -50,7 +50,7 @@ RESOLUTION_STATS_BY_PRIORITY_SQL = "WITH " + FACT_CTE + """
 SELECT priority, CAST(count(resolution_hours) AS BIGINT) AS count, avg(CAST(resolution_hours AS DOUBLE)) AS mean,
        quantile_cont(CAST(resolution_hours AS DOUBLE), 0.5) AS median,
        stddev_samp(CAST(resolution_hours AS DOUBLE)) AS std
-FROM fact WHERE priority IS NOT NULL AND resolution_hours IS NOT NULL GROUP BY priority
+FROM fact WHERE priority IS NOT NULL GROUP BY priority
 """
 
 
