@@ -252,3 +252,48 @@ SELECT service_category, median_digital, median_other, median_other - median_dig
        met_rate_digital, met_rate_other, met_rate_digital - met_rate_other AS met_rate_gap
 FROM g
 """
+
+
+def _normal_upper_tail(z: str) -> str:
+    """1 - Phi(z) for z >= 0 with the same rational erfc approximation as the Spark side."""
+    x = f"(abs({z}) / sqrt(2.0))"
+    t = f"(1.0 / (1.0 + 0.5 * {x}))"
+    poly = (f"(-{x} * {x} - 1.26551223 + {t} * (1.00002368 + {t} * (0.37409196 + {t} * (0.09678418 + {t} * ("
+            f"-0.18628806 + {t} * (0.27886807 + {t} * (-1.13520398 + {t} * (1.48851587 + {t} * ("
+            f"-0.82215223 + {t} * 0.17087277)))))))))")
+    return f"({t} * exp({poly}) / 2.0)"
+
+
+MANN_WHITNEY_DIGITAL_SQL = "WITH " + ENRICHED_CTE + f""",
+v AS (SELECT CAST(resolution_hours AS DOUBLE) AS x, is_digital AS g FROM enriched
+      WHERE resolution_hours IS NOT NULL AND is_digital IS NOT NULL),
+r AS (SELECT x, g, rank() OVER (ORDER BY x) + (count(*) OVER (PARTITION BY x) - 1) / 2.0 AS mid FROM v),
+ties AS (SELECT sum(power(CAST(t AS DOUBLE), 3) - t) AS tie FROM (SELECT count(*) AS t FROM v GROUP BY x)),
+s AS (SELECT count(*) FILTER (WHERE g) AS n1, count(*) FILTER (WHERE NOT g) AS n2,
+             sum(mid) FILTER (WHERE g) AS r1 FROM r),
+m AS (SELECT quantile_cont(x, 0.5) FILTER (WHERE g) AS med1, quantile_cont(x, 0.5) FILTER (WHERE NOT g) AS med2 FROM v),
+u AS (SELECT n1, n2, med1, med2, r1 - n1 * (n1 + 1) / 2.0 AS u,
+             n1 * n2 / 2.0 AS mu,
+             sqrt(n1 * n2 / 12.0 * ((n1 + n2 + 1) - tie / ((n1 + n2) * (n1 + n2 - 1.0)))) AS sigma
+      FROM s, m, ties),
+z AS (SELECT *, (abs(u - mu) - 0.5) / sigma AS z FROM u)
+SELECT CAST(n1 AS BIGINT) AS n_digital, CAST(n2 AS BIGINT) AS n_other, med1 AS median_digital, med2 AS median_other,
+       med2 - med1 AS median_gap, u AS u_statistic, z,
+       least(1.0, 2 * CASE WHEN z >= 0 THEN {_normal_upper_tail('z')} ELSE 1.0 - {_normal_upper_tail('z')} END) AS p_value
+FROM z
+"""
+
+RESOLUTION_DENSITY_SQL = "WITH " + ENRICHED_CTE + """,
+v AS (SELECT CASE WHEN is_digital THEN 'digital' ELSE 'other' END AS group_name, CAST(resolution_hours AS DOUBLE) AS x
+      FROM enriched WHERE resolution_hours IS NOT NULL AND is_digital IS NOT NULL),
+b AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
+st AS (SELECT group_name, count(*) AS n, stddev_samp(x) * power(count(*), -0.2) AS h FROM v GROUP BY 1),
+grid AS (SELECT st.group_name, st.n, st.h, CAST(p.range AS INTEGER) AS point,
+                CASE WHEN p.range = 199 THEN b.hi ELSE b.lo + p.range * (b.hi - b.lo) / 199 END AS gx
+         FROM st, b, range(0, 200) p),
+vc AS (SELECT group_name, x, count(*) AS c FROM v GROUP BY 1, 2)
+SELECT g.group_name, g.point, g.gx AS x,
+       sum(vc.c * exp(-0.5 * power((g.gx - vc.x) / g.h, 2))) / sqrt(2 * pi()) / (g.n * g.h) AS density
+FROM grid g JOIN vc ON g.group_name = vc.group_name
+GROUP BY g.group_name, g.point, g.gx, g.n, g.h
+"""
