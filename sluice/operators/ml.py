@@ -178,7 +178,9 @@ def logistic_gd_curve(df: DataFrame, features: Sequence[str], label: str, lr: fl
     """
     k = len(features)
     data = df.select(*[F.col(f).cast("double") for f in features], F.col(label).cast("double"))
-    parts = df.sparkSession.sparkContext.defaultParallelism
+    # About one block per 100,000 rows (at most one per core): each step is one task per block.
+    rows = data.count()
+    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism, -(-rows // 100_000)))
     blocks = data.repartition(parts).rdd.mapPartitions(_to_block(k)).persist(StorageLevel.MEMORY_AND_DISK)
     w = np.zeros(k)
     b = 0.0
