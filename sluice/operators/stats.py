@@ -391,3 +391,8 @@ def mutual_information(df: DataFrame, features: Sequence[str], label: str) -> Da
          .join(broadcast_if_small(n), "feature"))
     term = (F.col("nxy") / F.col("n")) * F.log(F.col("nxy") * F.col("n") / (F.col("nx") * F.col("ny")))
     return j.groupBy("feature").agg(F.greatest(F.sum(term), F.lit(0.0)).alias("mi"))
+
+
+def nunique(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exact number of distinct non-NULL values of each column, one row."""
+    return df.agg(*[F.count_distinct(c).alias(c) for c in columns])
