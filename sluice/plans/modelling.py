@@ -8,6 +8,7 @@ Random seeds are fixed, so re-runs give the same models.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark import StorageLevel
@@ -320,16 +321,25 @@ def pca_components(spark: SparkSession, source_dir: str, k: int = 2) -> DataFram
     return spark.createDataFrame(out, "component int, explained_variance_ratio double, loadings array<double>")
 
 
+# k-means starts fitted at once; each is a chain of small jobs, so overlapping them hides job latency.
+KMEANS_PARALLEL_STARTS = 4
+
+
 def best_kmeans(points: DataFrame, k: int, starts: int = 10, seed: int = SEED, features_col: str = "features"):
-    """k-means from ``starts`` seeds; the model with the lowest inertia (sum of squared distances)."""
-    best = None
-    for s in range(starts):
+    """k-means from ``starts`` seeds; the model with the lowest inertia (sum of squared distances).
+
+    The starts are independent, so they are submitted as concurrent Spark jobs
+    from a few driver threads; ties in inertia go to the earliest seed.
+    """
+    def fit(s):
         model = KMeans(k=k, seed=seed + s, featuresCol=features_col, maxIter=100, tol=1e-6,
                        initMode="k-means||").fit(points)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = (model, cost)
-    return best
+        return s, model, model.summary.trainingCost
+
+    with ThreadPoolExecutor(max_workers=min(starts, KMEANS_PARALLEL_STARTS)) as pool:
+        fits = list(pool.map(fit, range(starts)))
+    _, model, cost = min(fits, key=lambda f: (f[2], f[0]))
+    return model, cost
 
 
 def kmeans_requests(spark: SparkSession, source_dir: str) -> DataFrame:
