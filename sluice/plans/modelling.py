@@ -321,8 +321,8 @@ def pca_components(spark: SparkSession, source_dir: str, k: int = 2) -> DataFram
     return spark.createDataFrame(out, "component int, explained_variance_ratio double, loadings array<double>")
 
 
-# k-means starts fitted at once; each is a chain of small jobs, so overlapping them hides job latency.
-KMEANS_PARALLEL_STARTS = 4
+# k-means starts fitted at once; each start is a chain of small jobs, so overlapping them hides job latency.
+PARALLEL_STARTS = 4
 
 
 def best_kmeans(points: DataFrame, k: int, starts: int = 10, seed: int = SEED, features_col: str = "features"):
@@ -336,7 +336,7 @@ def best_kmeans(points: DataFrame, k: int, starts: int = 10, seed: int = SEED, f
                        initMode="k-means||").fit(points)
         return s, model, model.summary.trainingCost
 
-    with ThreadPoolExecutor(max_workers=min(starts, KMEANS_PARALLEL_STARTS)) as pool:
+    with ThreadPoolExecutor(max_workers=min(starts, PARALLEL_STARTS)) as pool:
         fits = list(pool.map(fit, range(starts)))
     _, model, cost = min(fits, key=lambda f: (f[2], f[0]))
     return model, cost
