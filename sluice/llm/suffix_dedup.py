@@ -81,7 +81,7 @@ def _split_by_digits(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[
         if rows.any():
             size = x["size"][rows] + (depth - 1 if kind else 0)
             out = by_document(x["doc"][rows], x["tag"][rows], {"start": x["start"][rows], "size": size.astype(np.int32)})
-            yield out.appendvalues("kind", pa.array(np.full(out.num_rows, kind, np.int32)))
+            yield out.append_column("kind", pa.array(np.full(out.num_rows, kind, np.int32)))
 
 
 def repeated_spans(texts: DataFrame, folder: str, depth: int, digit: int) -> DataFrame:
