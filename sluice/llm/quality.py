@@ -90,8 +90,10 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_i
     weighed = F.transform(words, lambda word, i: sum(
         F.get(weights, bucket) for bucket in ngram_buckets(words, word, i, buckets)))
     measured = (
-        docs.withColumn("_words", word_array(F.col(text_column)))
-        .withColumns({"_windows": window_hashes(words), "_lines": lines})
+        # Rows that explode from one-element arrays: a filter on the result can't move their making into its conditions.
+        docs.select("*", F.explode(F.array(word_array(F.col(text_column)))).alias("_words"))
+        .select("*", F.explode(F.array(window_hashes(words))).alias("_windows"))
+        .withColumn("_lines", lines)
         .withColumns({
             "n_words": F.size(words).cast("long"),
             "word_chars": F.length(F.array_join(words, "")).cast("long"),
