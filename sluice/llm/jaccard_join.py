@@ -5,8 +5,8 @@ shingles. Each search follows DivideSkip: the longest lists are set aside, the s
 that occur on enough short lists are looked up in the long ones by binary search.
 
 The lists of a whole corpus fit no task, so documents that can reach t are first brought together. Their sets differ in
-a bounded number k of shingles. Dealt by hash into k + 1 parts or more, two such sets must have one part in common, so
-links between equal parts connect every similar pair. Documents with equal sets are one node throughout, groups are
+a bounded number of shingles. Dealt by hash into enough parts, two such sets have some part in common, so links between
+equal parts connect every similar pair. Documents with equal sets are one node throughout, groups are
 linked as stars, and large groups are searched in pairs of blocks of bounded size.
 """
 
@@ -24,6 +24,8 @@ from sluice.llm.exchange import dealt, document_key, pack, partitions, saved, un
 from sluice.llm.graph import components
 
 PARTS = {"part_hash": "u8", "node": "i8"}
+#: Largest set that is dealt once, mean size of the parts of larger ones, and how many they should share.
+SMALL_SET, PART_SHINGLES, SHARED_PARTS = 64, 10, 20
 #: Shingles that one search holds in its index.
 BLOCK_SHINGLES = 2_000_000
 #: Cost of a binary search against that of merging an entry; sets how many lists count as long.
@@ -51,33 +53,40 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
 def part_hashes(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(set number, hash of a part) so that sets with similarity of `percent` or more share at least one part.
 
-    Sets of a class differ in at most k shingles, and each difference touches one part. A set with more than k parts
-    that aren't empty therefore shares one of those; a set with fewer states its empty parts too.
+    Sets of a class differ in at most k shingles, and each difference touches one part. Small sets are dealt once into
+    k + 2 parts: a set with more than k parts that aren't empty must share one of those, and one with fewer states its
+    empty parts too. Larger sets are dealt several times into parts of `PART_SHINGLES`, which texts that only share a
+    common line don't have in common, until `SHARED_PARTS` of them are expected to stay untouched by k differences; the
+    chance that none does is below 1e-8.
     """
     sizes = np.diff(bounds)
     if not len(hashes):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     edges = size_classes(percent, int(sizes.max()))
+    most = (100 - percent) * 2 * (edges[1:] - 1) // (100 + percent)
+    small = edges[1:] <= SMALL_SET
+    parts = np.where(small, most + 2, -(-edges[1:] // PART_SHINGLES))
+    times = np.where(small, 1, np.ceil(SHARED_PARTS * np.exp(most / parts) / parts)).astype(np.int64)
     own = np.searchsorted(edges, sizes, "right") - 1
     out = []
     for step in (0, 1):
         level = own + step
-        rows = np.flatnonzero((sizes > 0) if not step else (sizes > 0) & (sizes * 100 >= edges[level] * percent))
-        k = (100 - percent) * 2 * (edges[level + 1][rows] - 1) // (100 + percent)
-        parts = k + 2
-        base = np.concatenate([[0], np.cumsum(parts)])
-        lengths = sizes[rows]
-        at = np.repeat(bounds[rows] - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths) + np.arange(lengths.sum())
-        chosen = hashes[at]
-        cell = np.repeat(base[:-1], lengths) + (mix(chosen) % np.repeat(parts, lengths).astype(np.uint64)).astype(np.int64)
-        low = np.bincount(cell, (chosen & np.uint64(0xFFFFFFFF)).astype(np.float64), base[-1]).astype(np.uint64)
-        high = np.bincount(cell, (chosen >> np.uint64(32)).astype(np.float64), base[-1]).astype(np.uint64)
-        full = np.bincount(cell, minlength=base[-1]) > 0
-        few = np.add.reduceat(full.astype(np.int64), base[:-1]) <= k if len(rows) else np.zeros(0, bool)
-        number = np.arange(base[-1]) - np.repeat(base[:-1], parts)
-        place = (np.repeat(level[rows], parts) << 32 | number).astype(np.uint64)
-        keep = full | np.repeat(few, parts)
-        out.append((np.repeat(rows, parts)[keep], mix(low + (high << np.uint64(32)) + mix(place))[keep]))
+        wanted = (sizes > 0) if not step else (sizes > 0) & (sizes * 100 >= edges[level] * percent)
+        for deal in range(int(times[level[wanted]].max(initial=0))):
+            rows = np.flatnonzero(wanted & (times[level] > deal))
+            count, lengths = parts[level[rows]], sizes[rows]
+            base = np.concatenate([[0], np.cumsum(count)])
+            chosen = hashes[np.repeat(bounds[rows] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())]
+            place = mix(chosen + np.uint64(deal)) >> np.uint64(32)
+            cell = np.repeat(base[:-1], lengths) + (place.astype(np.int64) * np.repeat(count, lengths) >> 32)
+            low = np.bincount(cell, (chosen & np.uint64(0xFFFFFFFF)).astype(np.float64), base[-1]).astype(np.uint64)
+            high = np.bincount(cell, (chosen >> np.uint64(32)).astype(np.float64), base[-1]).astype(np.uint64)
+            held = np.bincount(cell, minlength=base[-1])
+            few = np.add.reduceat((held > 0).astype(np.int64), base[:-1]) <= most[level[rows]]
+            keep = np.where(np.repeat(small[level[rows]], count), (held > 0) | np.repeat(few, count), held > 2)
+            number = np.arange(base[-1]) - np.repeat(base[:-1], count)
+            name = mix((np.repeat(level[rows], count) << 48 | deal << 32 | number).astype(np.uint64))
+            out.append((np.repeat(rows, count)[keep], mix(low + (high << np.uint64(32)) + name)[keep]))
     return np.concatenate([x[0] for x in out]), np.concatenate([x[1] for x in out])
 
 
