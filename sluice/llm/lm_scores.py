@@ -2,8 +2,9 @@
 
 The model has one table of words and one of word pairs. Words are hashed to a vocabulary of fixed size, so the table of
 words is bounded and travels to every task; pairs grow with the corpus and are dealt by hash. Each task then holds all
-places of its pairs, joins them with their counts and adds up what each document gets. A pair that only one document
-has would tell nothing, so a document's own pairs don't count for it.
+places of its pairs, joins them with their counts and adds up what each document gets. These sums travel in single
+precision and meet by document. A pair that only one document has would tell nothing, so a document's own pairs don't
+count for it.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from sluice.llm.exchange import dealt, document_key, pack, partitions, unpack
 
 #: Classes of the hashed vocabulary; class 0 stands for the start of a document.
 VOCABULARY = 1 << 20
+SUMS = {"doc": "i8", "tag": "i4", "logs": "f4", "words": "i4", "backed": "i4"}
 PAIRS = {"pair": "u8", "doc": "i8", "tag": "i4", "own": "i4"}
 
 
@@ -31,6 +33,15 @@ def word_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return segments(first), before << np.uint64(32) | classes
 
 
+def by_row(doc: np.ndarray, tag: np.ndarray, *numbers: np.ndarray) -> list[np.ndarray]:
+    """Sums of numbers for each document, after its keys."""
+    order = np.lexsort((tag, doc))
+    doc, tag = doc[order], tag[order]
+    starts = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1])))
+    return [doc[starts], tag[starts], *(np.add.reduceat(
+        v[order].astype(np.float64 if v.dtype.kind == "f" else np.int64), starts) for v in numbers)]
+
+
 def word_counts(docs: DataFrame, text_column: str) -> np.ndarray:
     """How often each class occurs in the corpus; class 0 counts the documents with words."""
     def count(batches):
@@ -93,19 +104,20 @@ def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
         seen = others > 0
         logs = np.log(np.where(seen, others / np.maximum(before - x["own"], 1),
                                backoff * np.maximum(word - x["own"], 1) / total)) * x["own"]
-        order = np.lexsort((x["tag"], x["doc"]))
-        doc, tag = x["doc"][order], x["tag"][order]
-        starts = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1])))
-        sums = [np.add.reduceat(v[order], starts) for v in (logs, x["own"].astype(np.int64), np.where(seen, 0, x["own"]))]
-        yield pa.RecordBatch.from_arrays([pa.array(v) for v in (doc[starts], tag[starts], *sums)],
-                                         ["doc", "tag", "logs", "words", "backed"])
-
-    scored = dealt(keyed.drop("doc_id"), pairs, PAIRS, count).mapInArrow(
-        score, "doc long, tag int, logs double, words long, backed long").groupBy("doc", "tag").agg(
-        F.sum("logs").alias("logs"), F.sum("words").alias("words"), F.sum("backed").alias("backed"))
+        sums = by_row(x["doc"], x["tag"], logs, x["own"], np.where(seen, 0, x["own"]))
+        yield pack(mix(sums[0].astype(np.uint64)), count,
+                   {k: v.astype(kind) for (k, kind), v in zip(SUMS.items(), sums, strict=True)})
+
+    def add_up(batches):
+        x = unpack(batches, SUMS)
+        if len(x["doc"]):
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in by_row(*x.values())], list(SUMS))
+
+    scored = dealt(dealt(keyed.drop("doc_id"), pairs, PAIRS, count), score, SUMS, count).mapInArrow(
+        add_up, "doc long, tag int, logs double, words long, backed long")
     # Rows that repeat id and text share their sums, so the sums are split between them.
     same = keyed.groupBy("doc", "tag").agg(F.count("*").alias("rows"))
-    mean = F.round(F.col("logs") / F.col("words"), 6)
+    mean = F.round(F.col("logs") / F.col("words"), 5)
     return keyed.drop("text").join(scored.join(same, ["doc", "tag"]), ["doc", "tag"], "left").select(
         "doc_id", F.coalesce((F.col("words") / F.col("rows")).cast("long"), F.lit(0)).alias("n_words"),
         F.coalesce((F.col("backed") / F.col("rows")).cast("long"), F.lit(0)).alias("n_backed_off"), mean.alias("score"),
