@@ -93,15 +93,17 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url
         "sha", F.sha1("payload"))
     first = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("sha").agg(
         F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1 and first is not null").drop("n")
-    sorted_rows = (rows.join(first, "sha", "left").withColumn("range", placed("id"))
-                   .select("range", "id", "url", "payload", F.when(~F.col("id").eqNullSafe(F.col("first")),
-                                                                   F.col("first")).alias("refers_to"))
-                   .repartitionById(ranges, F.col("range")).sortWithinPartitions("range", "id", "refers_to", "url"))
+    # Only notes on who revisits whom are joined; they reach the writer just before their page, and payloads move once.
+    notes = rows.select("id", "sha").join(first, "sha").where(~F.col("id").eqNullSafe(F.col("first"))).select(
+        "id", "sha", F.col("first").alias("refers_to")).distinct()
+    sorted_rows = (rows.unionByName(notes, allowMissingColumns=True).withColumn("range", placed("id"))
+                   .select("range", "id", "url", "payload", "refers_to", "sha").repartitionById(ranges, F.col("range"))
+                   .sortWithinPartitions("range", "id", "sha", F.col("payload").isNotNull(), "url"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(f"{root}/files", recursive=True)
-        attempt, out, done, at = uuid.uuid4().hex, None, [], (None, 0)
+        attempt, out, done, at, note = uuid.uuid4().hex, None, [], (None, 0), None
 
         def close():
             out.close()
@@ -109,7 +111,11 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url
             done.append(entry | {"sha256": sha.hexdigest()})
 
         for batch in batches:
-            for place, page, url, payload, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for place, page, url, payload, refers_to, sha1 in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if payload is None:
+                    note = (page, sha1, refers_to)
+                    continue
+                refers_to = note[2] if note and note[:2] == (page, sha1) else None
                 if out is None or place != at[0] or entry["bytes"] >= roll_bytes:
                     if out is not None:
                         close()
