@@ -30,6 +30,8 @@ SMALL_SET, PART_SHINGLES, SHARED_PARTS = 64, 10, 20
 BLOCK_SHINGLES = 2_000_000
 #: Cost of a binary search against that of merging an entry; sets how many lists count as long.
 PROBE_COST = 0.0085
+#: Bits of the table that tells most documents without candidates before their texts are moved; 2 MB at any size.
+FILTER_BITS = 1 << 24
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,6 +174,19 @@ def _searched(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
         yield links()
 
 
+def only_listed(texts: DataFrame, listed: DataFrame) -> DataFrame:
+    """Rows of `texts` whose (doc, tag) is in `listed`, and a few others that share a bit with one of these.
+
+    The bits are broadcast, so texts without candidates never enter a shuffle. With far more listed rows than bits
+    nearly all rows pass, which costs time but changes no result.
+    """
+    slot = F.pmod(F.xxhash64("doc", "tag"), F.lit(FILTER_BITS))
+    word, bit = F.floor(slot / 64).alias("word"), F.pmod(slot, F.lit(64)).cast("int").alias("bit")
+    bits = listed.select(word, bit).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    return texts.select("*", word, bit).join(F.broadcast(bits), "word").where(F.getbit("bits", "bit") == 1).drop(
+        "word", "bit", "bits")
+
+
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
                       percent: int = 80) -> DataFrame:
     """Group documents whose sets of `words`-word shingles have a Jaccard similarity of at least `percent`.
@@ -222,7 +237,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     placed = near.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     searched = (
-        texts.join(placed, ["doc", "tag"]).dropDuplicates(["node"]).select("root", "node", "own", "blocks", "text")
+        only_listed(texts, near).join(placed, ["doc", "tag"]).dropDuplicates(["node"]).select("root", "node", "own", "blocks", "text")
         .mapInArrow(hashed, "root long, node long, own int, blocks int, hashes binary")
         .select("*", other)
         .select(F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "node", "hashes",
