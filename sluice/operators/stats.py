@@ -193,23 +193,6 @@ def roc_auc(df: DataFrame, score: str, label: Column, keys: Sequence[str] = ())
                      F.col("n_neg").cast("long").alias("n_neg"), auc.alias("auc"))
 
 
-def normal_sf(z: Column) -> Column:
-    """Upper tail of the standard normal, 1 - Phi(z) = erfc(z / sqrt 2) / 2, with a rational erfc.
-
-    Uses the complementary error function approximation of W. J. Cody's form
-    via ``exp``; accurate to about 1e-7 relative, far below test tolerances.
-    """
-    x = F.abs(z) / math.sqrt(2.0)
-    t = 1.0 / (1.0 + 0.5 * x)
-    # Numerical Recipes erfc Chebyshev fit (fractional error below 1.2e-7 everywhere).
-    poly = (-x * x - 1.26551223 + t * (1.00002368 + t * (0.37409196 + t * (0.09678418 + t * (
-        -0.18628806 + t * (0.27886807 + t * (-1.13520398 + t * (1.48851587 + t * (
-            -0.82215223 + t * 0.17087277)))))))))
-    erfc = t * F.exp(poly)
-    upper = erfc / 2.0
-    return F.when(z >= 0, upper).otherwise(1.0 - upper)
-
-
 def mann_whitney(df: DataFrame, value: str, group1: Column) -> DataFrame:
     """Two-sided Mann-Whitney U with tie and continuity correction, U for the first group, and group medians."""
     v = F.col(value).cast("double")
@@ -223,10 +206,12 @@ def mann_whitney(df: DataFrame, value: str, group1: Column) -> DataFrame:
     mu = n1 * n2 / 2
     sigma = F.sqrt(n1 * n2 / 12.0 * ((n + 1) - F.col("tie_term") / (n * (n - 1))))
     z = F.try_divide(F.abs(u - mu) - 0.5, sigma)
-    p = F.least(F.lit(1.0), 2 * normal_sf(z))
-    return rs.crossJoin(med).select(
+    row = rs.crossJoin(med).select(
         F.col("n_pos").cast("long").alias("n_1"), F.col("n_neg").cast("long").alias("n_2"),
-        "median_1", "median_2", u.alias("u_statistic"), z.alias("z"), p.alias("p_value"))
+        "median_1", "median_2", u.alias("u_statistic"), z.alias("z")).first()
+    p = 1.0 if row.z is None else min(1.0, math.erfc(row.z / math.sqrt(2)))
+    return df.sparkSession.createDataFrame([(*row, p)], "n_1 long, n_2 long, median_1 double, median_2 double, "
+                                                        "u_statistic double, z double, p_value double")
 
 
 def histogram_tenths(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
@@ -252,43 +237,32 @@ def histogram_tenths(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
     return out
 
 
-def gaussian_kde(df: DataFrame, value: str, group: str, points: int = 200, cutoff: float = 9.0) -> DataFrame:
+def gaussian_kde(df: DataFrame, value: str, group: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density per group on a common grid of ``points`` from the overall min to max.
 
-    Bandwidth per group is Scott's rule, s x n^(-1/5). Values are first reduced
-    to (group, value, count); each grid point then meets only the values within
-    ``cutoff`` bandwidths, found by an equi-join on range buckets. A value
-    further away adds less than phi(9) ~ 1e-18 of the kernel peak, so the
-    result equals the full sum to double precision without pairing every value
-    with every grid point.
+    Bandwidth per group is Scott's rule, s x n^(-1/5). The rows are read once
+    and reduced to one row per group and distinct value; each of these then
+    adds its kernel to every grid point of its group.
     """
-    v = F.col(value).cast("double")
-    src = df.filter(F.col(value).isNotNull() & F.col(group).isNotNull()).select(F.col(group).alias("g"), v.alias("v"))
-    stats = src.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"))
-    stats = stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2))
-    lo = src.select(F.min("v")).scalar()
-    hi = src.select(F.max("v")).scalar()
-    step = (hi - lo) / (points - 1)
-    vc = src.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
-    stats_b = broadcast_if_small(stats)
-    vc = vc.join(stats_b.select("g", "h"), "g")
-    reach = F.col("h") * cutoff
-    vc = vc.withColumn("bucket", F.floor(F.col("v") / reach))
-    grid = (stats.select("g", "n", "h")
-            .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-            .withColumn("x", lo + F.col("point") * step)
-            .withColumn("x", F.when(F.col("point") == points - 1, hi).otherwise(F.col("x"))))
-    grid_b = grid.withColumn("bucket", F.explode(F.array(
-        F.floor(F.col("x") / (F.col("h") * cutoff)) - 1, F.floor(F.col("x") / (F.col("h") * cutoff)),
-        F.floor(F.col("x") / (F.col("h") * cutoff)) + 1)))
-    near = grid_b.join(vc.drop("h"), ["g", "bucket"])
-    u = (F.col("x") - F.col("v")) / F.col("h")
-    kern = F.col("c") * F.exp(-0.5 * u * u) / math.sqrt(2 * math.pi)
-    sums = near.filter(F.abs(u) <= cutoff).groupBy("g", "point").agg(F.sum(kern).alias("k"))
-    out = grid.join(sums, ["g", "point"], "left").select(
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = (df.filter(F.col(value).isNotNull() & F.col(group).isNotNull())
+              .groupBy(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
+              .agg(F.count(F.lit(1)).alias("c")).checkpoint())
+    means = counts.groupBy("g").agg(F.sum("c").alias("n"), (F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias("m"))
+    spread = F.sum(F.col("c") * F.pow(F.col("v") - F.col("m"), 2))
+    stats = (counts.join(broadcast_if_small(means), "g").groupBy("g", "n").agg(spread.alias("spread"))
+             .withColumn("h", F.sqrt(F.try_divide("spread", F.col("n") - 1)) * F.pow(F.col("n").cast("double"), -0.2)))
+    lo = counts.select(F.min("v")).scalar()
+    hi = counts.select(F.max("v")).scalar()
+    grid = (stats.select("g", "n", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+            .withColumn("x", F.when(F.col("point") == points - 1, hi)
+                        .otherwise(lo + F.col("point") * ((hi - lo) / (points - 1)))))
+    u = F.try_divide(F.col("x") - F.col("v"), F.col("h"))
+    kernel = F.col("c") * F.exp(-0.5 * u * u) / math.sqrt(2 * math.pi)
+    return counts.join(broadcast_if_small(grid), "g").groupBy("g", "point", "x", "n", "h").agg(
+        F.sum(kernel).alias("k")).select(
         F.col("g").alias("group_name"), F.col("point").cast("int").alias("point"), "x",
-        F.when(F.col("h") > 0, F.coalesce(F.col("k"), F.lit(0.0)) / (F.col("n") * F.col("h"))).alias("density"))
-    return out
+        F.when(F.col("h") > 0, F.col("k") / (F.col("n") * F.col("h"))).alias("density"))
 
 
 def box_stats(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:

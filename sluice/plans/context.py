@@ -9,6 +9,7 @@ executor never forces a recompute from the raw extract.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,8 +90,11 @@ class RequestWarehouse:
 
     @cached_property
     def published_features(self) -> DataFrame:
-        """The feature table written once and read back; model fits reuse it without recomputing staging."""
-        return self.publish(self.features, "marts", "ml_request_features")
+        """The feature table written once and read back; model fits reuse it without recomputing staging.
+
+        Every run has its own folder, so jobs side by side never replace each other's input.
+        """
+        return self.publish(self.features, f"runs/{uuid.uuid4().hex}", "ml_request_features")
 
     @cached_property
     def published_enriched(self) -> DataFrame:

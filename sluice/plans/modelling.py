@@ -195,8 +195,8 @@ def resolution_band_forest(spark: SparkSession, source_dir: str) -> DataFrame:
         cm = cm.withColumn("row_total", F.sum("count").over(by_actual)).withColumn(
             "col_total", F.sum("count").over(by_pred))
         diag = cm.filter(F.col("label") == F.col("prediction")).select(
-            F.col("label").alias("cls"), (F.col("count") / F.col("col_total")).alias("precision"),
-            (F.col("count") / F.col("row_total")).alias("recall"))
+            F.col("label").alias("cls"), F.try_divide("count", "col_total").alias("precision"),
+            F.try_divide("count", "row_total").alias("recall"))
         diag = diag.withColumn("f1", F.when(F.col("precision") + F.col("recall") > 0,
                                             2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))))
         out = cm.join(diag, cm.label == diag.cls, "left")
@@ -368,29 +368,34 @@ def feature_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     return auc.select("feature", "n_pos", "n_neg", "auc")
 
 
-def score_requests(spark: SparkSession, source_dir: str) -> tuple[DataFrame, dict]:
-    """Nightly model: train a forest on a stratified 75% of labelled requests, score every request.
+def _fit_nightly(feats: DataFrame):
+    """The nightly forest, the function that prepares rows for it, and the labelled rows with their hold-out flag.
 
-    Leaky columns (resolution hours, satisfaction) are excluded; medians and
-    the scaler are fitted on the training rows only. Returns the predictions
-    and the run's metrics.
+    Medians and the scaler come from the training rows alone. These are placed
+    and sorted by request, since the trees' samples depend on row order.
     """
-    feats = _features(spark, source_dir)
-    labelled = feats.filter(F.col("sla_met").isNotNull())
-    split = _persist(_split_labelled(labelled))
-    train_raw = split.filter(~F.col("is_test"))
-    med = ml.fit_medians(train_raw, HONEST_FEATURES)
-    sc = ml.fit_scaler(ml.fill_medians(train_raw, med), HONEST_FEATURES)
+    split = _persist(_split_labelled(feats.filter(F.col("sla_met").isNotNull())))
+    train = split.filter(~F.col("is_test")).repartitionByRange("request_id").sortWithinPartitions("request_id")
+    med = ml.fit_medians(train, HONEST_FEATURES)
+    sc = ml.fit_scaler(ml.fill_medians(train, med), HONEST_FEATURES)
 
-    def prep(df: DataFrame) -> DataFrame:
+    def prepared(df: DataFrame) -> DataFrame:
         return ml.assemble(ml.apply_scaler(ml.fill_medians(df, med), sc), HONEST_FEATURES)
 
-    try:
-        model = _forest(SCORING_TREES, min_leaf=SCORING_MIN_LEAF).fit(prep(train_raw))
-        acc, auc = _evaluate(model, prep(split.filter(F.col("is_test"))))
-    finally:
-        split.unpersist()
-    scored = model.transform(prep(feats))
+    return _forest(SCORING_TREES, min_leaf=SCORING_MIN_LEAF).fit(prepared(train)), prepared, split
+
+
+def score_requests(spark: SparkSession, source_dir: str) -> tuple[DataFrame, dict]:
+    """Nightly model: train a forest on a stratified 75% of labelled requests, score every request.
+
+    Leaky columns (resolution hours, satisfaction) are excluded. Returns the
+    predictions and the run's metrics.
+    """
+    feats = _features(spark, source_dir)
+    model, prepared, split = _fit_nightly(feats)
+    acc, auc = _evaluate(model, prepared(split.filter(F.col("is_test"))))
+    split.unpersist()
+    scored = model.transform(prepared(feats))
     prob = F.round(ml.positive_probability(), 4)
     predictions = scored.select(
         "request_id",
@@ -426,6 +431,16 @@ def nightly_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return nightly_report_from(train_and_score_sla(spark, source_dir))
 
 
+def nightly_classification_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support of the nightly model on its hold-out, per class and as means."""
+    model, prepared, split = _fit_nightly(_features(spark, source_dir))
+    held_out = model.transform(prepared(split.filter(F.col("is_test")))).select(
+        *[F.when(F.col(c) == 1, "met").otherwise("missed").alias(c) for c in ("label", "prediction")])
+    report = ml.classification_report(held_out)
+    split.unpersist()
+    return report.select("class", *[F.round(c, 3).alias(c) for c in ("precision", "recall", "f1")], "support")
+
+
 THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
 
 
@@ -509,23 +524,6 @@ def ward_hierarchical_clusters(spark: SparkSession, source_dir: str, reps: int =
         pts.unpersist()
 
 
-def kmeans_sweep(spark: SparkSession, source_dir: str, ks=(2, 3, 4, 5)) -> DataFrame:
-    """Inertia and mean silhouette of k-means (best of ten starts) for each k on the scaled honest features."""
-    _, scaled = _scaled_points(spark, source_dir)
-    pts = _persist(ml.assemble(scaled.select("request_id", *HONEST_FEATURES), HONEST_FEATURES))
-    out = []
-    try:
-        for k in ks:
-            model, cost = best_kmeans(pts, k)
-            labelled = model.transform(pts).select("request_id", *HONEST_FEATURES,
-                                                   F.col("prediction").cast("long").alias("cluster"))
-            scores, _ = nb.silhouette_scores(labelled, "request_id", HONEST_FEATURES, "cluster")
-            out.append((k, float(cost), float(scores["silhouette"].mean())))
-    finally:
-        pts.unpersist()
-    return spark.createDataFrame(out, "k int, inertia double, silhouette double")
-
-
 def silhouette_by_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean silhouette of the resolution bands in scaled feature space, per band and overall."""
     w = RequestWarehouse(spark, source_dir)
@@ -538,7 +536,8 @@ def silhouette_by_band(spark: SparkSession, source_dir: str) -> DataFrame:
         scaled.unpersist()
     rows = [(b, int(sizes[b]), float(scores.loc[scores["resolution_band"] == b, "silhouette"].mean()))
             for b in sorted(sizes)]
-    rows.append(("all", int(sum(sizes.values())), float(scores["silhouette"].mean())))
+    points = sum(n for _, n, _ in rows)
+    rows.append(("all", points, sum(n * mean for _, n, mean in rows) / points if points else None))
     return spark.createDataFrame(rows, "band string, points bigint, mean_silhouette double")
 
 

@@ -75,7 +75,7 @@ def test_knn_and_silhouette_match_brute_force(spark):
            enumerate(rng.integers(0, 2, 120))]
     df = spark.createDataFrame(pts, "id long, a double, b double, y long")
     train, test = df.filter("id % 4 <> 0"), df.filter("id % 4 = 0")
-    total, correct = nb.knn_accuracy(train, test, "id", ["a", "b"], "y", k=5, block_rows=7)
+    total, correct = nb.knn_accuracy(train, test, "id", ["a", "b"], "y", k=5)
     tr = np.array([p for p in pts if p[0] % 4 != 0])
     te = np.array([p for p in pts if p[0] % 4 == 0])
     hits = 0
@@ -93,3 +93,6 @@ def test_knn_and_silhouette_match_brute_force(spark):
         b = dist[i, ~own].mean()
         expect.append((b - a) / max(a, b))
     assert abs(scores["silhouette"].mean() - np.mean(expect)) < 1e-9
+    sampled, _ = nb.silhouette_scores(df, "id", ["a", "b"], "y", anchors=30)
+    estimate = sum(sizes[c] * sampled.loc[sampled["y"] == c, "silhouette"].mean() for c in sizes) / len(arr)
+    assert len(sampled) < 90 and abs(estimate - np.mean(expect)) < 0.1
