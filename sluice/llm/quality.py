@@ -28,23 +28,32 @@ def ngram_buckets(words: Column, word: Column, i: Column, buckets: int = BUCKETS
             F.pmod(F.xxhash64(word, F.get(words, i + 1)), F.lit(buckets)).cast("int"))
 
 
-def window_hashes(words: Column) -> Column:
-    """Hash of every window of three words."""
-    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
-                       lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
+def placed_windows(words: Column) -> Column:
+    """Every window of three words as one number: a 32-bit hash above the window's place."""
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), lambda word, i: F.shiftleft(
+        F.hash(word, F.get(words, i + 1), F.get(words, i + 2)).cast("long"), 32) + i)
 
 
 def repeated_words(words: Column, windows: Column) -> Column:
-    """Number of words that lie in a window of three words found twice or more; `windows` are the windows' hashes."""
-    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    same = F.sort_array(F.filter(F.zip_with(
-        placed, F.concat(F.array(F.lit(None).cast("struct<h:bigint,i:int>")), F.slice(placed, 1, F.size(placed) - 1)),
-        lambda now, before: F.when(now["h"] == before["h"], F.array(before["i"], now["i"]))), lambda p: p.isNotNull()))
-    at = F.array_sort(F.array_distinct(F.flatten(same)))
-    covered = F.aggregate(
-        at, F.struct(F.lit(-3).alias("last"), F.lit(0).cast("long").alias("words")),
-        lambda acc, i: F.struct(i.alias("last"), (acc["words"] + F.least(F.lit(3), i - acc["last"])).alias("words")))
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered["words"]).otherwise(F.lit(0))
+    """Number of words that lie in a window of three words found twice or more; `windows` are sorted numbers.
+
+    Neighbours with equal 32-bit hashes are few in most texts; 64-bit hashes of these decide.
+    """
+    def same_hash(x, j):
+        return F.shiftright(x, 32) == F.shiftright(F.get(windows, j), 32)
+
+    places = F.transform(F.filter(windows, lambda x, j: same_hash(x, j + 1) | same_hash(x, j - 1)),
+                         lambda x: x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int"))
+    placed = F.sort_array(F.transform(places, lambda i: F.struct(
+        F.xxhash64(*(F.get(words, i + k) for k in range(3))).alias("h"), i.alias("i"))))
+    same = F.filter(F.zip_with(
+        placed, F.concat(F.array(F.lit(None).cast("struct<h:bigint,i:int>")), placed),
+        lambda now, before: F.when(now["h"] == before["h"], F.array(before["i"], now["i"]))), lambda p: p.isNotNull())
+    return F.aggregate(
+        F.array_sort(F.array_distinct(F.flatten(same))),
+        F.struct(F.lit(-3).alias("last"), F.lit(0).cast("long").alias("words")),
+        lambda acc, i: F.struct(i.alias("last"), (acc["words"] + F.least(F.lit(3), i - acc["last"])).alias("words"))
+    )["words"]
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame, id_column: str, text_column: str,
@@ -56,10 +65,10 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, id_column: str, text_col
     """
     marked = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(
         trusted.select(F.col(id_column).alias("id"), F.lit(1).alias("trusted")).dropDuplicates(["id"]), "id", "left")
-    counts = (marked.select("trusted", word_array(F.col("text")).alias("words"))
-              .select("trusted", F.explode(F.transform("words", lambda word, i: F.array(
-                  *ngram_buckets(F.col("words"), word, i, buckets)))).alias("both"))
-              .select("trusted", F.explode("both").alias("bucket"))
+    counts = (marked.select("trusted", F.explode(F.array(word_array(F.col("text")))).alias("words"))
+              .select("trusted", "words", F.posexplode("words").alias("i", "word"))
+              .select("trusted", F.explode(F.array(
+                  *ngram_buckets(F.col("words"), F.col("word"), F.col("i"), buckets))).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target")).collect())
     raw, target = [1] * buckets, [1] * buckets
     for row in counts:
@@ -92,7 +101,8 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_i
     measured = (
         # Rows that explode from one-element arrays: a filter on the result can't move their making into its conditions.
         docs.select("*", F.explode(F.array(word_array(F.col(text_column)))).alias("_words"))
-        .select("*", F.explode(F.array(window_hashes(words))).alias("_windows"))
+        .select("*", F.explode(F.array(placed_windows(words))).alias("_placed"))
+        .select("*", F.explode(F.array(F.sort_array("_placed"))).alias("_windows"))
         .withColumn("_lines", lines)
         .withColumns({
             "n_words": F.size(words).cast("long"),
@@ -105,4 +115,4 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_i
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return (measured.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= threshold))
-            .drop("_words", "_windows", "_lines"))
+            .drop("_words", "_placed", "_windows", "_lines"))
