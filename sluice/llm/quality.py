@@ -60,11 +60,12 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, id_column: str, text_col
                    buckets: int = BUCKETS) -> list[float]:
     """Logarithm of the ratio of trusted to corpus frequency of each bucket, with one added to each count.
 
-    Counts cover every document. Trusted ids grow with the corpus, so their join is a merge at every size. Only one number for each bucket reaches the driver. Without trusted documents all
-    weights are 0.
+    Counts cover every document. Trusted ids grow with the corpus, so their join is a merge at every size. Only one
+    number for each bucket reaches the driver. Without trusted documents all weights are 0.
     """
+    marks = trusted.select(F.col(id_column).alias("id"), F.lit(1).alias("trusted")).dropDuplicates(["id"])
     marked = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(
-        trusted.select(F.col(id_column).alias("id"), F.lit(1).alias("trusted")).dropDuplicates(["id"]).hint("merge"), "id", "left")
+        marks.hint("merge"), "id", "left")
     counts = (marked.select("trusted", F.explode(F.array(word_array(F.col("text")))).alias("words"))
               .select("trusted", "words", F.posexplode("words").alias("i", "word"))
               .select("trusted", F.explode(F.array(
