@@ -27,6 +27,14 @@ SAMPLED = 4
 ITEMS_A_SCAN = 20_000
 
 
+def leading_bits(keys: np.ndarray) -> np.ndarray:
+    """Which leading bits occur among the keys; most windows without an item end here, before any search."""
+    bits = (8 * len(keys)).bit_length()
+    seen = np.zeros(1 << bits, dtype=bool)
+    seen[keys >> np.uint64(64 - bits)] = True
+    return seen
+
+
 class WindowIndex:
     """Keys of all items, by length class and sample."""
 
@@ -54,7 +62,7 @@ class WindowIndex:
                         sampled = np.sort(random.choice(2 * (floor - STRIDE), SAMPLED, replace=False))
                         keys = self._keys(flat, at, walk, [sampled])[0]
                         order = np.argsort(keys, kind="stable")
-                        self.tables.append((walk, sampled, keys[order], np.array(starts)[order]))
+                        self.tables.append((walk, sampled, keys[order], np.array(starts)[order], leading_bits(keys)))
             floor = floor * 3 // 2
 
     def _keys(self, words: np.ndarray, starts: np.ndarray, walk: int, samples: list[np.ndarray]) -> list[np.ndarray]:
@@ -76,11 +84,12 @@ class WindowIndex:
             tables = [t for t in self.tables if t[0] == walk]
             if not tables:
                 continue
-            for (_, _, keys, owners), mine in zip(tables, self._keys(words, starts, walk, [t[1] for t in tables]),
-                                                  strict=True):
-                low, high = np.searchsorted(keys, mine, "left"), np.searchsorted(keys, mine, "right")
-                for window in np.flatnonzero(high > low):
-                    found.update((int(i), int(starts[window] - o)) for i, o in owners[low[window]:high[window]])
+            for (_, _, keys, owners, seen), mine in zip(
+                    tables, self._keys(words, starts, walk, [t[1] for t in tables]), strict=True):
+                windows = np.flatnonzero(seen[mine >> np.uint64(65 - len(seen).bit_length())])
+                low, high = (np.searchsorted(keys, mine[windows], side) for side in ("left", "right"))
+                for window, a, b in zip(windows, low, high, strict=True):
+                    found.update((int(i), int(starts[window] - o)) for i, o in owners[a:b])
         return found
 
 
