@@ -77,9 +77,9 @@ class WindowIndex:
             at += (word * self.bits[walk, step]) >> np.uint32(31)
         return keys
 
-    def candidates(self, words: np.ndarray, starts: np.ndarray) -> set[tuple[int, int]]:
-        """(item, word where it would begin) for all windows that share a key with an item."""
-        found = set()
+    def candidates(self, words: np.ndarray, starts: np.ndarray) -> list[list[int]]:
+        """[item, word where it would begin] for all windows that share a key with an item."""
+        found = [np.zeros((0, 2), np.int64)]
         for walk in range(len(self.bits)):
             tables = [t for t in self.tables if t[0] == walk]
             if not tables:
@@ -88,9 +88,13 @@ class WindowIndex:
                     tables, self._keys(words, starts, walk, [t[1] for t in tables]), strict=True):
                 windows = np.flatnonzero(seen[mine >> np.uint64(65 - len(seen).bit_length())])
                 low, high = (np.searchsorted(keys, mine[windows], side) for side in ("left", "right"))
-                for window, a, b in zip(windows, low, high, strict=True):
-                    found.update((int(i), int(starts[window] - o)) for i, o in owners[a:b])
-        return found
+                times = high - low
+                owner = owners[np.repeat(high - np.cumsum(times), times) + np.arange(times.sum())]
+                begin = np.repeat(starts[windows], times) - owner[:, 1]
+                # The pair as one number, since rows of two are slow to sort; an item may begin up to a stride early.
+                pair = np.unique(owner[:, 0] << 40 | (begin + STRIDE))
+                found.append(np.stack([pair >> 40, (pair & (1 << 40) - 1) - STRIDE], 1))
+        return np.unique(np.concatenate(found), axis=0).tolist()
 
 
 def edits_within(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int] | None:
