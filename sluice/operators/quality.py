@@ -179,7 +179,8 @@ def mutually_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_b
         raise ValueError("gaps must be 'allowed', 'not_allowed' or 'required'")
     label = (F.when(lo.isNull() | hi.isNull(), "null_bound")
              .when(~increasing, "not_increasing")
-             .when(nxt.isNotNull() & ~ok_next, "overlap" if gaps != "required" else "gap"))
+             .when(nxt.isNotNull() & ~ok_next,
+                   F.lit("gap") if gaps == "required" else F.when(hi < nxt, "gap").otherwise("overlap")))
     return base.withColumn("violation", label).filter(F.col("violation").isNotNull()).drop("__next_lower")
 
 

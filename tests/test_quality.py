@@ -85,3 +85,9 @@ def test_quality_report_honours_severity(spark):
     report = {r["test_name"]: r["status"] for r in q.quality_report(
         [q.Check("e", bad), q.Check("w", bad, severity="warn"), q.Check("p", good)]).collect()}
     assert report == {"e": "fail", "w": "warn", "p": "pass"}
+
+
+def test_ranges_without_gaps_tell_gaps_from_overlaps(spark):
+    ranges = spark.createDataFrame([(1, 3), (3, 5), (6, 9), (8, 10)], "lo int, hi int")
+    bad = q.mutually_exclusive_ranges(ranges, "lo", "hi", gaps="not_allowed")
+    assert {(r.lo, r.violation) for r in bad.collect()} == {(3, "gap"), (6, "overlap")}
