@@ -45,11 +45,15 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
 
 
 def size_classes(percent: int, largest: int) -> np.ndarray:
-    """Smallest set size of each class; similar sets are in one class or in neighbouring ones."""
+    """Smallest set size of each class; similar sets are in one class or in neighbouring ones.
+
+    The bounds reach one class past that of the largest set. They are the same for every `largest`, as similar sets only
+    meet if they are dealt alike wherever they stand.
+    """
     edges = [1]
-    while edges[-1] <= largest:
+    while len(edges) < 3 or edges[-2] <= largest:
         edges.append(max(edges[-1] + 1, edges[-1] * max(150, 10000 // percent + 1) // 100))
-    return np.array([*edges, edges[-1] * 100 // percent * 2])
+    return np.array(edges)
 
 
 def part_hashes(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:

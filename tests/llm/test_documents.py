@@ -12,7 +12,7 @@ import pytest
 
 from sluice.llm.chunk_dedup import remove_repeated_passages
 from sluice.llm.decontaminate import benchmark_matches
-from sluice.llm.jaccard_join import similar_documents
+from sluice.llm.jaccard_join import similar_documents, size_classes
 from sluice.llm.licenses import scan_licenses
 from sluice.llm.lm_scores import VOCABULARY, backoff_scores, word_pairs
 from sluice.llm.mixing import mix_sources
@@ -74,6 +74,19 @@ def test_similar_documents_match_all_pairs(docs, rows, size, percent):
     assert by_id(similar_documents(docs, words=size, percent=percent)) == {i: (i, len(sets[i]), least[i]) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_documents_in_different_partitions_meet(spark, percent):
+    rng = random.Random(3)
+    texts = []
+    for bound in size_classes(percent, 1500)[8:-1].tolist():
+        base = sentence(rng, bound + bound // 40 + 2)
+        texts += [base[:bound - bound // 40], base]  # sets just below and just above the bound of a class
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    apart = docs.repartitionByRange(len(texts), "doc_id")
+    assert {r[0]: r[2] for r in similar_documents(apart, words=3, percent=percent).collect()} == {
+        i: i - i % 2 for i in range(len(texts))}
+
+
 def test_remove_repeats_matches_every_window(docs, rows):
     first, expected = {}, {}
     for i, text, *_ in rows:
