@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import random
 import re
 from collections import Counter
@@ -14,7 +15,7 @@ from sluice.llm.chunk_dedup import remove_repeated_passages
 from sluice.llm.decontaminate import benchmark_matches
 from sluice.llm.jaccard_join import similar_documents, size_classes
 from sluice.llm.licenses import scan_licenses
-from sluice.llm.lm_scores import VOCABULARY, backoff_scores, word_pairs
+from sluice.llm.lm_scores import backoff_scores
 from sluice.llm.mixing import mix_sources
 from sluice.llm.quality import judge_documents
 from sluice.llm.suffix_dedup import remove_repeats
@@ -110,29 +111,36 @@ def test_repeated_passage_is_cut_once_and_other_text_stays(docs, rows):
     assert all(got[i][2] == 0 for i in range(7))
 
 
-def test_backoff_scores_match_counts(docs, rows):
-    import numpy as np
-    texts = {i: (text or "").encode() for i, text, *_ in rows}
-    pairs = {i: Counter(word_pairs(np.frombuffer(t, np.uint8), np.array([0, len(t)]))[1].tolist())
-             for i, t in texts.items()}
+@pytest.mark.parametrize("common", [1 << 20, 40, 0])
+def test_backoff_scores_match_counts(docs, rows, common):
+    pairs = {}
+    for i, text, *_ in rows:
+        words = WORD.findall((text or "").encode().lower().decode())
+        pairs[i] = Counter(zip([None, *words], words, strict=False))
     total = sum(pairs.values(), Counter())
     word, before = Counter(), Counter()
-    for pair, n in total.items():
-        word[pair & 0xFFFFFFFF] += n
+    for (_, w), n in total.items():
+        word[w] += n
     before.update(word)
-    before[0] = sum(n for pair, n in total.items() if pair >> 32 == 0)
-    assert max(word) < VOCABULARY
-    got = by_id(backoff_scores(docs))
+    before[None] = sum(n for (v, _), n in total.items() if v is None)
+    got = by_id(backoff_scores(docs, common=common))
     for i, mine in pairs.items():
         logs = 0.0
         for pair, own in mine.items():
             others = total[pair] - own
-            logs += own * np.log(others / max(before[pair >> 32] - own, 1) if others else
-                                 0.4 * max(word[pair & 0xFFFFFFFF] - own, 1) / sum(word.values()))
-        assert got[i][1] == sum(mine.values())
+            logs += own * math.log(others / max(before[pair[0]] - own, 1) if others else
+                                   0.4 * max(word[pair[1]] - own, 1) / sum(word.values()))
+        assert got[i][1:3] == (sum(mine.values()), sum(n for pair, n in mine.items() if total[pair] == n))
         assert got[i][3] == (pytest.approx(logs / sum(mine.values()), abs=1e-5) if mine else None)
 
 
+def test_pairs_of_many_distinct_words_stay_unseen(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(50_000)) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ends = docs.selectExpr("doc_id", "concat('same ', text) text")
+    assert {tuple(r)[1:3] for r in backoff_scores(ends).collect()} == {(50_001, 50_000)}
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     rng = random.Random(9)
     items = [(k, " ".join(sentence(rng, rng.randint(15, 60)))) for k in range(60)] + [(90, None), (91, "too short")]
