@@ -1,8 +1,9 @@
 """Removal of repeated passages by content-defined chunking.
 
-A gear hash rolls over the text, and a chunk ends where its top bits are zero. Ends depend on the 32 bytes before them
-alone, so an insertion moves only the chunks that it touches. Chunks are deduplicated by digest: the document with the
-smallest id keeps a chunk, and in larger ones unbroken runs of repeated chunks go once they hold enough words.
+A chunk starts at each word that has the smallest hash in some window of words. Copies of a passage are cut alike except
+within a window's reach of their ends, and no chunk is longer than a window, so what a passage can lose is bounded.
+Spans of several chunks are deduplicated by digest: the document with the smallest id keeps a span, and in larger ones
+overlapping repeated spans join to runs, which go once they hold enough words.
 """
 
 from __future__ import annotations
@@ -12,58 +13,60 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.arrays import BYTE_CODES, prefix_hash, span_hash, text_blocks, values, word_spans
+from sluice.llm.arrays import prefix_hash, segments, span_hash, text_blocks, values, word_spans
 from sluice.llm.exchange import (by_document, dealt, document_key, gathered, pack, partitions, saved, unpack,
                                  work_folder)
 
-CHUNKS = {"digest": "u8", "doc": "i8", "tag": "i4", "start": "i4", "size": "i4"}
-WINDOW = 32
-GEAR = (BYTE_CODES >> np.uint64(32)).astype(np.uint32)
+SPANS = {"digest": "u8", "doc": "i8", "tag": "i4", "start": "i4", "size": "i4"}
 
 
-def chunk_ends(data: np.ndarray, offsets: np.ndarray, average: int) -> np.ndarray:
-    """Ends of all chunks in a block of texts; every text ends a chunk. No end splits a UTF-8 character."""
-    gear, reach = GEAR[data], 1
-    while reach < WINDOW:
-        gear[reach:] = gear[reach:] + (gear[:-reach] << np.uint32(reach))
-        reach *= 2
-    cut = gear < np.uint32((1 << 32) // average)
-    cut[:-1] &= (data[1:] & 0xC0) != 0x80
-    ends = np.flatnonzero(cut) + 1
-    ends = ends[ends - offsets[np.searchsorted(offsets, ends, "left") - 1] >= WINDOW]
-    return np.union1d(ends, offsets[1:][np.diff(offsets) > 0])
+def chunk_edges(sums: np.ndarray, data: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
+    """Where chunks start and end in a block of texts with the running hash `sums`; every text has an edge at its ends."""
+    starts, ends, first = word_spans(data, offsets)
+    if len(starts) < window:
+        return np.unique(offsets)
+    words, text = span_hash(sums, starts, ends), segments(first)
+    least = np.lib.stride_tricks.sliding_window_view(words, window).argmin(1)
+    least += np.arange(len(least))
+    return np.union1d(starts[least[text[window - 1:] == text[:len(least)]]], offsets)
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                             average: int = 32, min_words: int = 25) -> DataFrame:
-    """Cut runs of chunks that a document with a smaller id holds too, if a run has at least `min_words` words.
+                             min_words: int = 25) -> DataFrame:
+    """Cut passages that documents with smaller ids hold too, if at least `min_words` words of them are found.
 
     Returns all columns of `docs` with the text as it is left, and the columns removed_bytes and removed_runs (a column
-    of `docs` with one of these names is replaced). `average` is the mean chunk size in bytes, a power of two. A passage
-    loses all but the parts of chunks at its two ends, so passages of twice `min_words` are sure to be found. Null and
-    empty texts stay as they are. A row without an id counts as having the largest, and rows that share an id don't cut
+    of `docs` with one of these names is replaced). A passage loses all but at most `min_words` words at its two ends
+    together, so passages of twice `min_words` are sure to be found. Null and empty texts stay as they are. A row without an id counts as having the largest, and rows that share an id don't cut
     each other.
     """
     spark = docs.sparkSession
     count, folder = partitions(spark), work_folder(spark)
+    # Copies agree from the first edge that lies a window inside to the last one, so all but 4 * window - 3 words count.
+    # A run of `min_words` words has at least `joined` chunks.
+    window = max(1, (min_words + 3) // 4)
+    joined = max(1, -(-min_words // window))
     docs = docs.drop("removed_bytes", "removed_runs")
     keyed = docs.select(F.struct("*").alias("row"), *document_key(id_column, text_column),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
 
-    def chunks(batches):
+    def spans(batches):
         for rows, data, offsets in text_blocks(batches):
-            if not len(data):
-                continue
-            end = chunk_ends(data, offsets, average)
-            start = np.concatenate([[0], end[:-1]])
+            sums = prefix_hash(data)
+            edges = chunk_edges(sums, data, offsets, window)
+            start, end = edges[:-joined], edges[joined:]
             text = np.searchsorted(offsets, start, "right") - 1
-            digest = span_hash(prefix_hash(data), start, end)
+            whole = end <= offsets[np.minimum(text + 1, len(offsets) - 1)]
+            if not whole.any():
+                continue
+            start, end, text = start[whole], end[whole], text[whole]
+            digest = span_hash(sums, start, end)
             yield pack(digest, count, {
                 "digest": digest, "doc": values(rows, "doc")[text], "tag": values(rows, "tag")[text],
                 "start": (start - offsets[text]).astype(np.int32), "size": (end - start).astype(np.int32)})
 
     def repeated(batches):
-        x = unpack(batches, CHUNKS)
+        x = unpack(batches, SPANS)
         if not len(x["doc"]):
             return
         order = np.lexsort((x["doc"], x["digest"]))
@@ -74,8 +77,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         if rows.any():
             yield by_document(x["doc"][rows], x["tag"][rows], {k: x[k][rows] for k in ("start", "size")})
 
-    found = saved(dealt(keyed.drop("row"), chunks, CHUNKS, count).mapInArrow(
-        repeated, "doc long, tag int, start binary, size binary"), f"{folder}/chunks")
+    found = saved(dealt(keyed.drop("row"), spans, SPANS, count).mapInArrow(
+        repeated, "doc long, tag int, start binary, size binary"), f"{folder}/spans")
     found = found.groupBy("doc", "tag").agg(F.collect_list("start").alias("start"), F.collect_list("size").alias("size"))
 
     def cut(batches):
@@ -102,12 +105,12 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
 
 
 def repeated_runs(data: bytes, start: np.ndarray, size: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """Unbroken stretches of repeated chunks that hold at least `min_words` word starts."""
+    """Stretches of overlapping repeated spans that hold at least `min_words` word starts."""
     if not len(start):
         return []
     order = np.argsort(start)
     start, end = start[order], (start + size)[order]
-    new = np.append(True, start[1:] != end[:-1])
+    new = np.append(True, start[1:] >= end[:-1])
     start, end = start[new], end[np.append(new[1:], True)]
     words = word_spans(np.frombuffer(data, np.uint8), np.array([0, len(data)]))[0]
     enough = np.searchsorted(words, end) - np.searchsorted(words, start) >= min_words

@@ -134,6 +134,17 @@ def test_backoff_scores_match_counts(docs, rows, common):
         assert got[i][3] == (pytest.approx(logs / sum(mine.values()), abs=1e-5) if mine else None)
 
 
+def test_passages_of_twice_the_least_words_are_always_cut(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(400):
+        passage = sentence(rng, 50)
+        rows += [(2 * i + k, " ".join(sentence(rng, 40) + passage + sentence(rng, 40))) for k in (0, 1)]
+    got = by_id(remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all((got[i][3] == 1) == (i % 2 == 1) for i in got)
+    assert all(25 <= 130 - len(got[i][1].split()) <= 50 for i in got if i % 2)
+
+
 def test_pairs_of_many_distinct_words_stay_unseen(spark):
     texts = [" ".join(f"w{i}x{k}" for k in range(50_000)) for i in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
