@@ -10,16 +10,25 @@ from sluice.llm.exchange import saved, work_folder
 from sluice.llm.queries import read, trusted_documents
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add a key that also tells rows without an id apart, and rows that repeat an id with another text."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     return quality.judge_documents(docs, trusted_documents(spark, source_dir)).where("kept").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    groups = jaccard_join.similar_documents(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates, and one without an id if none has any."""
+    keyed = with_row_key(docs)
+    groups = jaccard_join.similar_documents(keyed.select("row_key", "text"), id_column="row_key").select(
+        F.col("doc_id").alias("row_key"), "component_id").distinct()
+    first = groups.join(keyed.select("row_key", "doc_id").distinct(), "row_key").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first"))
+    kept = keyed.join(first.select("first.row_key"), "row_key", "left_semi")
+    return kept.dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -30,8 +39,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    leaks = decontaminate.benchmark_matches(docs, read(spark, source_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs)
+    leaks = decontaminate.benchmark_matches(keyed, read(spark, source_dir, "benchmark"), id_column="row_key")
+    return keyed.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(
+        docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
