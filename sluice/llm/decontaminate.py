@@ -1,12 +1,8 @@
 """Find benchmark items in documents, also where words were changed, added or left out.
 
-Every window of an item's size is embedded by a random walk (CGK): at each step the walk notes the word it stands on,
-and a random bit of that word tells whether it moves on. Two windows a few edits apart mostly note the same words, so
-edit distance becomes Hamming distance, and sampling some steps gives a key for locality-sensitive hashing. Several
-samples from several walks reach the target recall; then the edit distance itself decides.
-
-Windows start at every `STRIDE`-th word of a document, and items are indexed from each of their first words instead, so
-that one of them starts where a window does.
+An item with k edits keeps a run of unchanged words at least as long as its remaining words shared out over k + 1 runs.
+So every document that holds an item has one of the item's runs of that length, and no such place is missed. Around
+these places the edit distance itself decides.
 """
 
 from __future__ import annotations
@@ -18,83 +14,81 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.arrays import mix, text_blocks, word_hashes
+from sluice.llm.arrays import mix, segments, text_blocks, word_hashes
 
-STRIDE = 4
-#: Steps that one key samples.
-SAMPLED = 4
+#: Shorter items are too short to tell from chance.
+LEAST_WORDS = 8
+#: Longest run that is looked up; longer unchanged runs hold one of this length.
+LONGEST_RUN = 8
 #: Items that one scan of the documents looks for; more items take more scans.
 ITEMS_A_SCAN = 20_000
 
 
 def leading_bits(keys: np.ndarray) -> np.ndarray:
-    """Which leading bits occur among the keys; most windows without an item end here, before any search."""
+    """Which leading bits occur among the keys; most runs without an item end here, before any search."""
     bits = (8 * len(keys)).bit_length()
     seen = np.zeros(1 << bits, dtype=bool)
     seen[keys >> np.uint64(64 - bits)] = True
     return seen
 
 
-class WindowIndex:
-    """Keys of all items, by length class and sample."""
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the `length` words from each word on."""
+    keys = np.zeros(max(0, len(words) - length + 1), np.uint64)
+    for k in range(length):
+        keys = mix(keys + words[k:k + len(keys)])
+    return keys
+
 
-    def __init__(self, items: list[tuple[int, str]], walks: int, samples: int, seed: int = 7):
+class RunIndex:
+    """Runs of words of all items, by length."""
+
+    def __init__(self, items: list[tuple[int, str]], max_edits: int):
         self.ids = [i for i, _ in items]
         texts = [(text or "").encode() for _, text in items]
         offsets = np.cumsum([0, *map(len, texts)])
         words, first = word_hashes(np.frombuffer(b"".join(texts), np.uint8), offsets)
         self.words = [(words[a:b] >> np.uint64(32)).astype(np.uint32)
                       for a, b in zip(first[:-1], first[1:], strict=True)]
-        random = np.random.default_rng(seed)
-        sizes = np.array([len(w) for w in self.words])
-        floor, self.tables = 2 * STRIDE, []
-        steps = int(2 * max(sizes.max(initial=0), floor))
-        self.bits = random.integers(1, 1 << 32, (walks, steps), np.uint32) | np.uint32(1)
-        while floor <= sizes.max(initial=0):
-            chosen = np.flatnonzero((sizes >= floor) & (sizes < floor * 3 // 2))
-            if len(chosen):
-                starts = [(i, o) for i in chosen for o in range(STRIDE)]
-                flat = np.concatenate([np.append(self.words[i], np.zeros(steps, np.uint32)) for i in chosen])
-                base = dict(zip(chosen.tolist(), np.cumsum([0, *(sizes[chosen] + steps)]).tolist(), strict=False))
-                at = np.array([base[i] + o for i, o in starts])
-                for walk in range(walks):
-                    for _ in range(samples):
-                        sampled = np.sort(random.choice(2 * (floor - STRIDE), SAMPLED, replace=False))
-                        keys = self._keys(flat, at, walk, [sampled])[0]
-                        order = np.argsort(keys, kind="stable")
-                        self.tables.append((walk, sampled, keys[order], np.array(starts)[order], leading_bits(keys)))
-            floor = floor * 3 // 2
-
-    def _keys(self, words: np.ndarray, starts: np.ndarray, walk: int, samples: list[np.ndarray]) -> list[np.ndarray]:
-        """Walk from every start at once; one key array for each sample of steps."""
-        keys = [np.zeros(len(starts), np.uint64) for _ in samples]
-        wanted = {step: [k for k, s in enumerate(samples) if step in s] for step in np.unique(np.concatenate(samples))}
-        at = starts.astype(np.int64)
-        for step in range(max(wanted) + 1):
-            word = words.take(at, mode="clip")
-            for k in wanted.get(step, ()):
-                keys[k] = mix(keys[k] + word)
-            at += (word * self.bits[walk, step]) >> np.uint32(31)
-        return keys
-
-    def candidates(self, words: np.ndarray, starts: np.ndarray) -> list[list[int]]:
-        """[item, word where it would begin] for all windows that share a key with an item."""
-        found = [np.zeros((0, 2), np.int64)]
-        for walk in range(len(self.bits)):
-            tables = [t for t in self.tables if t[0] == walk]
-            if not tables:
-                continue
-            for (_, _, keys, owners, seen), mine in zip(
-                    tables, self._keys(words, starts, walk, [t[1] for t in tables]), strict=True):
-                windows = np.flatnonzero(seen[mine >> np.uint64(65 - len(seen).bit_length())])
-                low, high = (np.searchsorted(keys, mine[windows], side) for side in ("left", "right"))
-                times = high - low
-                owner = owners[np.repeat(high - np.cumsum(times), times) + np.arange(times.sum())]
-                begin = np.repeat(starts[windows], times) - owner[:, 1]
-                # The pair as one number, since rows of two are slow to sort; an item may begin up to a stride early.
-                pair = np.unique(owner[:, 0] << 40 | (begin + STRIDE))
-                found.append(np.stack([pair >> 40, (pair & (1 << 40) - 1) - STRIDE], 1))
-        return np.unique(np.concatenate(found), axis=0).tolist()
+        self.sizes = np.diff(first)
+        self.most = self.sizes * max_edits // 100
+        lengths = np.clip(-(-(self.sizes - self.most) // (self.most + 1)), 1, LONGEST_RUN)
+        self.tables = []
+        for length in np.unique(lengths[self.sizes >= LEAST_WORDS]).tolist():
+            chosen = np.flatnonzero((lengths == length) & (self.sizes >= LEAST_WORDS))
+            keys = [run_hashes(self.words[i], length) for i in chosen]
+            owner = np.repeat(chosen, [len(k) for k in keys])
+            place = np.concatenate([np.arange(len(k)) for k in keys])
+            keys = np.concatenate(keys)
+            order = np.lexsort((place, owner, keys))
+            keys, owner, place = keys[order], owner[order], place[order]
+            # Of a run that an item repeats, the first and last place do: the stretches to search overlap.
+            new = np.append(True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]))
+            ends = new | np.append(new[1:], True)
+            self.tables.append((length, keys[ends], owner[ends], place[ends], leading_bits(keys)))
+
+    def candidates(self, words: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """(text, item, start, end) of all stretches of words that may hold an item; those that overlap are joined."""
+        texts, found = segments(first), [np.zeros((3, 0), np.int64)]
+        for length, keys, owner, place, seen in self.tables:
+            mine = run_hashes(words, length)
+            at = np.flatnonzero(seen[mine >> np.uint64(65 - len(seen).bit_length())])
+            at = at[texts[at] == texts[at + length - 1]]
+            low, high = (np.searchsorted(keys, mine[at], side) for side in ("left", "right"))
+            times = high - low
+            hit = np.repeat(high - np.cumsum(times), times) + np.arange(times.sum())
+            at = np.repeat(at, times)
+            found.append(np.stack([texts[at], owner[hit], at - place[hit]]))
+        text, item, begin = np.concatenate(found, axis=1)
+        if not len(text):
+            return []
+        order = np.lexsort((begin, item, text))
+        text, item, begin = text[order], item[order], begin[order]
+        start = np.maximum(first[text], begin - self.most[item])
+        end = np.minimum(first[text + 1], begin + self.sizes[item] + self.most[item])
+        new = np.append(True, (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (start[1:] > end[:-1]))
+        last = np.append(new[1:], True)
+        return list(zip(text[new].tolist(), item[new].tolist(), start[new].tolist(), end[last].tolist(), strict=True))
 
 
 def edits_within(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int] | None:
@@ -111,8 +105,7 @@ def edits_within(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, in
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                      item_column: str = "item_id", item_text_column: str = "text", max_edits: int = 20,
-                      walks: int = 2, samples: int = 4) -> DataFrame:
+                      item_column: str = "item_id", item_text_column: str = "text", max_edits: int = 20) -> DataFrame:
     """Find all items that stand in a document with at most `max_edits` per cent of their words edited.
 
     Returns one row for each document and item found in it: doc_id, item_id, end_word (where the best match ends) and
@@ -127,37 +120,25 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
     out = None
     for block in range(blocks):
         mine = items.where(F.pmod(F.xxhash64(items[0]), F.lit(blocks)) == block).collect()
-        index = WindowIndex(sorted((tuple(r) for r in mine), key=str), walks, samples)
-        found = texts.mapInArrow(_search(index, max_edits), "doc_id long, item_id long, end_word long, edits long")
+        index = RunIndex(sorted((tuple(r) for r in mine), key=str), max_edits)
+        found = texts.mapInArrow(_search(index), "doc_id long, item_id long, end_word long, edits long")
         out = found if out is None else out.union(found)
     return out
 
 
-def _search(index: WindowIndex, max_edits: int):
+def _search(index: RunIndex):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
             words, first = word_hashes(data, offsets)
             words = (words >> np.uint64(32)).astype(np.uint32)
             if not len(words) or not index.tables:
                 continue
-            sizes = np.diff(first)
-            windows = -(-sizes // STRIDE)
-            starts = (np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)) * STRIDE
-            starts += np.repeat(first[:-1], windows)
             best: dict[tuple[int, int], tuple[int, int]] = {}
-            for item, begin in index.candidates(words, starts):
-                # The window lies in the text that holds word `begin` or, for a cut item, the words after it.
-                text = int(np.searchsorted(first, max(begin, 0) + STRIDE - 1, "right")) - 1
-                for t in {text, int(np.searchsorted(first, max(begin, 0), "right")) - 1}:
-                    if t >= len(sizes):
-                        continue
-                    most = len(index.words[item]) * max_edits // 100
-                    low = max(first[t], begin - most)
-                    got = edits_within(index.words[item],
-                                       words[low:min(first[t + 1], begin + len(index.words[item]) + most)], most)
-                    if got:
-                        hit = (got[0], int(low - first[t]) + got[1])
-                        best[t, item] = min(best.get((t, item), hit), hit)
+            for text, item, start, end in index.candidates(words, first):
+                got = edits_within(index.words[item], words[start:end], int(index.most[item]))
+                if got:
+                    hit = (got[0], int(start - first[text]) + got[1])
+                    best[text, item] = min(best.get((text, item), hit), hit)
             if best:
                 ids = rows.column(0).take(pa.array([t for t, _ in best]))
                 yield pa.RecordBatch.from_arrays(

@@ -175,6 +175,22 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert len(got) >= 0.9 * len(expected)
 
 
+def test_benchmark_items_are_found_up_to_the_most_edits(spark):
+    rng = random.Random(13)
+    sizes = [*range(8, 60), 200, 200, 200, 400, 400]
+    items = [(k, " ".join(sentence(rng, n))) for k, n in enumerate(sizes)]
+    rows = []
+    for i in range(4 * len(items)):
+        words = items[i // 4][1].split()
+        edits = len(words) // 5
+        for at in sorted(rng.sample(range(len(words)), edits), reverse=True):
+            words[at:at + 1] = rng.choice(([], ["changed"], [words[at], "added"]))
+        rows.append((i, " ".join(sentence(rng, 30) + words + sentence(rng, 30))))
+    found = benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"),
+                              spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i // 4) for i, _ in rows}
+
+
 def test_mix_reaches_targets_and_repeats(docs, rows):
     got = by_id(mix_sources(docs))
     assert got == by_id(mix_sources(docs.repartition(5)))
