@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+#: Words are runs of ASCII letters and digits and of all characters beyond ASCII. A plus after a digit stays with its
+#: word, as it means "or later" after a version.
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+(?:(?<=[0-9])\+)?")
 
 #: Phrases that always count, wherever their words stand one after the other, with their labels.
 PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved"))
@@ -91,17 +92,22 @@ PLAIN = (
 )
 
 
+#: What stands before the name in a machine-readable notice, also where it is a later one of several.
+SPDX = r"spdx license identifier (?:(?:[^ ]+ ){1,4}?(?:or|and) )?"
+
+
 @cache
 def rules() -> dict[str, list[tuple[int, str, re.Pattern]]]:
     """All rules as (priority, label, pattern) by the keywords that gate them; the smallest priority comes first."""
     ordered = []
     for label, name, versions, gate in VERSIONED:
+        name, gate = rf"{name}|{SPDX}{label}", f"{gate}|spdx license"
         for version in sorted(versions, key=len, reverse=True):
             number = version.replace(" ", "-")
             later = version if " " in version else f"{version}(?: 0)?"
-            joint = r"(?: licen[sc]e)? (?:v(?:ersion)? ?)?"
-            ordered.append((f"{label}-{number}-or-later", rf"(?:{name}){joint}{later} or (?:at your option )?"
-                            r"(?:any )?(?:later|newer)", gate))
+            joint = r"(?:(?: licen[sc]e)? (?:v(?:ersion)? ?)?|v)"
+            ordered.append((f"{label}-{number}-or-later", rf"(?:{name}){joint}{later}(?:\+| or (?:at your option )?"
+                            r"(?:any )?(?:later|newer))", gate))
             ordered.append((f"{label}-{number}", rf"(?:{name}){joint}{later}", gate))
             ordered.append((f"{label}-{number}", rf"version {later} of the (?:{name})", gate))
     for label, short, long in CC_TERMS:
@@ -111,10 +117,12 @@ def rules() -> dict[str, list[tuple[int, str, re.Pattern]]]:
             ordered.append((f"{label}-{version.replace(' ', '-')}", rf"creativecommons org licenses {short} {version}",
                             "creativecommons"))
         ordered.append((label, rf"cc {short}|creative commons {long}", "cc by|creative commons"))
+    for label in sorted({label for label, *_ in PLAIN}, key=lambda x: (-len(x), x)):
+        ordered.append((label, rf"{SPDX}{label.replace('-', ' ')}", "spdx license"))
     ordered += PLAIN
     by_gate: dict[str, list[tuple[int, str, re.Pattern]]] = {}
     for priority, (label, pattern, gate) in enumerate(ordered):
-        by_gate.setdefault(gate, []).append((priority, label, re.compile(rf"(?<![^ ])(?:{pattern})(?![^ ])")))
+        by_gate.setdefault(gate, []).append((priority, label, re.compile(rf"(?<![^ ])(?:{pattern})(?![^ +])")))
     return by_gate
 
 

@@ -14,7 +14,7 @@ import pytest
 from sluice.llm.chunk_dedup import remove_repeated_passages
 from sluice.llm.decontaminate import benchmark_matches
 from sluice.llm.jaccard_join import similar_documents, size_classes
-from sluice.llm.licenses import scan_licenses
+from sluice.llm.licenses import scan_licenses, scan_text
 from sluice.llm.lm_scores import backoff_scores
 from sluice.llm.mixing import mix_sources
 from sluice.llm.quality import judge_documents
@@ -221,6 +221,15 @@ def test_license_phrases_and_signatures(spark):
     assert got[4][6] == "mit"
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("GPLv3", "gpl-3"), ("under GPLv2+ terms", "gpl-2-or-later"), ("LGPLv2.1", "lgpl-2-1"), ("GPL v2", "gpl-2"),
+    ("SPDX-License-Identifier: MIT", "mit"), ("SPDX-License-Identifier: Apache-2.0 OR MIT", "apache-2-0,mit"),
+    ("SPDX-License-Identifier: GPL-2.0+", "gpl-2-or-later"), ("SPDX-License-Identifier: BSD-3-Clause", "bsd-3-clause"),
+    ("SPDX-License-Identifier: BSL-1.0", "bsl-1-0"), ("2+2 gplvx", "")])
+def test_short_license_forms(text, labels):
+    assert scan_text(text)[5] == labels
+
+
 def test_quality_measures_match_brute_force(docs, rows):
     trusted = docs.where("doc_id < 30").select("doc_id")
     frame = judge_documents(docs, trusted)
