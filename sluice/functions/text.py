@@ -71,11 +71,13 @@ def slugify_text(text: str | None) -> str:
     return re.sub(r"^([0-9])", r"_\1", s)
 
 
-def surrogate_key(*columns) -> Column:
-    """Lower-case hex MD5 of the values as text joined by ``-``, NULL written as a fixed token.
+def surrogate_key(*columns, null_text: str = SURROGATE_KEY_NULL) -> Column:
+    """Lower-case hex MD5 of the values as text joined by ``-``, NULL written as ``null_text``.
+
+    The default token keeps NULL apart from empty text; keys made with ``null_text=""`` don't.
 
     Dates render as ``yyyy-MM-dd`` and integers as decimal digits, so keys are
     stable across runs and engines.
     """
-    parts = [F.coalesce(col_of(c).cast("string"), F.lit(SURROGATE_KEY_NULL)) for c in columns]
+    parts = [F.coalesce(col_of(c).cast("string"), F.lit(null_text)) for c in columns]
     return F.md5(F.concat_ws("-", *parts))

@@ -271,3 +271,48 @@ def quality_report(checks: Sequence[Check]) -> DataFrame:
     status = (F.when(F.col("failures") == 0, "pass")
               .when(F.col("severity") == "warn", "warn").otherwise("fail"))
     return rows.withColumn("status", status)
+
+
+@dataclass
+class RowTest:
+    """A test on single rows: which rows it covers, which of them fail, and how many failures warn or stop a build.
+
+    A row passes where ``fails`` is NULL and isn't tested where ``where`` is NULL. With ``value``, distinct failing
+    values are counted instead of rows. ``warn_if`` and ``error_if`` are conditions on the number of failures, such as
+    ``"> 100"``; ``None`` means never.
+    """
+    name: str
+    fails: Column
+    where: Column | None = None
+    value: Column | None = None
+    warn_if: str | None = "> 0"
+    error_if: str | None = "> 0"
+
+
+def row_test_report(df: DataFrame, tests: Sequence[RowTest]) -> DataFrame:
+    """One row per test: test_name, tested, failures and status (pass, warn or error), all from one scan of ``df``."""
+    counts = []
+    for i, test in enumerate(tests):
+        covered = F.lit(True) if test.where is None else test.where
+        failing = covered & test.fails
+        counts += [F.count_if(covered).alias(f"tested_{i}"),
+                   (F.count_if(failing) if test.value is None
+                    else F.count_distinct(F.when(failing, test.value))).alias(f"failures_{i}")]
+
+    def verdict(i: int, test: RowTest) -> Column:
+        def holds(condition: str | None) -> Column:
+            return F.lit(False) if condition is None else F.expr(f"failures_{i} {condition}")
+        return F.when(holds(test.error_if), "error").when(holds(test.warn_if), "warn").otherwise("pass")
+
+    rows = [F.struct(F.lit(test.name).alias("test_name"), F.col(f"tested_{i}").alias("tested"),
+                     F.col(f"failures_{i}").alias("failures"), verdict(i, test).alias("status"))
+            for i, test in enumerate(tests)]
+    return df.agg(*counts).select(F.inline(F.array(*rows)))
+
+
+def tag_failures(df: DataFrame, tests: Sequence[RowTest], name: str = "failed_tests") -> DataFrame:
+    """Add the names of all tests that a row fails and the value each one saw, as an array; empty if it passes."""
+    found = [F.when(test.fails if test.where is None else test.where & test.fails,
+                    F.struct(F.lit(test.name).alias("test_name"), test.value.cast("string").alias("failed_value")))
+             for test in tests]
+    return df.withColumn(name, F.array_compact(F.array(*found)))

@@ -315,3 +315,17 @@ def sla_gap_digital(spark: SparkSession, source_dir: str) -> DataFrame:
                       (F.col("median_other") - F.col("median_digital")).alias("median_gap"),
                       "met_rate_digital", "met_rate_other",
                       (F.col("met_rate_digital") - F.col("met_rate_other")).alias("met_rate_gap"))
+
+
+def surrogate_key_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Today's and the legacy key of each landed combination of service, district and age band.
+
+    Legacy keys wrote NULL as empty text, so one key could stand for several combinations; those are flagged.
+    """
+    columns = ["service_id", "district_id", "citizen_age_band"]
+    combinations = RequestWarehouse(spark, source_dir).raw_requests.groupBy(*columns).agg(
+        F.count(F.lit(1)).alias("landed_rows"))
+    keyed = combinations.select(*columns, surrogate_key(*columns, null_text="").alias("legacy_key"),
+                                surrogate_key(*columns).alias("current_key"), "landed_rows")
+    shared = F.count(F.lit(1)).over(Window.partitionBy("legacy_key")) > 1
+    return keyed.withColumn("is_ambiguous", shared)

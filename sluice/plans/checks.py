@@ -8,13 +8,16 @@ so a re-run gives the same answer.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import month_start, parse_mixed_timestamp
+from sluice.functions.common import ntz_literal
 from sluice.operators import quality as q
-from sluice.operators.relational import compare_counts, symmetric_difference
+from sluice.operators.relational import compare_counts, lookup, symmetric_difference
 from sluice.plans import warehouse as wh
 from sluice.plans.context import RequestWarehouse
 from sluice.plans.history import replay_history
@@ -191,59 +194,122 @@ def forbidden_priority_codes(spark: SparkSession, source_dir: str) -> DataFrame:
         "priority", F.col("n_records").alias("rows"))
 
 
-def warehouse_checks(w: RequestWarehouse) -> list[q.Check]:
-    """The warehouse's 34 tests over its models, with their severities."""
-    staged, fact, backlog = w.staged, w.fact, w.backlog_mart
-    dims = {
-        "stg_services": (w.services, "service_id"), "stg_channels": (w.channels, "channel_id"),
-        "stg_districts": (w.districts, "district_id"), "stg_departments": (w.departments, "department_id"),
-        "dim_service": (wh.dim_service(w.services), "service_id"),
-        "dim_channel": (wh.dim_channel(w.channels), "channel_id"),
-        "dim_district": (wh.dim_district(w.districts), "district_id"),
-        "dim_department": (wh.dim_department(w.departments), "department_id"),
-    }
-    checks = [
-        q.Check("unique__stg_service_requests__request_id", q.unique(staged, "request_id")),
-        q.Check("not_null__stg_service_requests__request_id", q.not_null(staged, "request_id")),
-        q.Check("not_null__stg_service_requests__submitted_at", q.not_null(staged, "submitted_at")),
-        q.Check("accepted_values__stg_service_requests__priority",
-                q.accepted_values(staged, "priority", ["Low", "Medium", "High"])),
-        q.Check("accepted_values__stg_service_requests__status",
-                q.accepted_values(staged, "status", ["Resolved", "Open", "Reopened"])),
-    ]
-    parents = {"service_id": "stg_services", "channel_id": "stg_channels",
-               "district_id": "stg_districts", "department_id": "stg_departments"}
-    for key, model in parents.items():
-        checks.append(q.Check(f"relationships__stg_service_requests__{key}",
-                              q.relationships(staged, key, dims[model][0], key)))
-    for model, (df, key) in dims.items():
-        checks.append(q.Check(f"unique__{model}__{key}", q.unique(df, key)))
-        checks.append(q.Check(f"not_null__{model}__{key}", q.not_null(df, key)))
-    checks += [
-        q.Check("unique__fct_service_requests__request_id", q.unique(fact, "request_id")),
-        q.Check("not_null__fct_service_requests__request_id", q.not_null(fact, "request_id")),
-        q.Check("accepted_values__fct_service_requests__sla_met", q.accepted_values(fact, "sla_met", [0, 1])),
-        q.Check("accepted_values__fct_service_requests__resolution_band",
-                q.accepted_values(fact, "resolution_band", ["Fast", "On-time", "Slow"])),
-        q.Check("not_null__mart_department_backlog__cumulative_backlog",
-                q.not_null(backlog, "cumulative_backlog")),
-        q.Check("assert_no_zero_hour_resolutions", fact.filter(F.col("resolution_hours") <= 0)),
-        q.Check("assert_resolution_after_submission",
-                fact.filter(F.col("resolved_at").isNotNull() & (F.col("resolved_at") < F.col("submitted_at"))),
-                severity="warn"),
-        q.Check("assert_sla_met_agrees_with_target", fact.filter(
-            F.col("sla_met").isNotNull()
-            & (F.col("sla_met") != F.when(F.col("resolution_hours") <= F.col("target_resolution_hours"), 1)
-               .otherwise(0)))),
-        q.Check("assert_backlog_spine_is_dense", _backlog_not_dense(backlog)),
+def with_known_keys(requests: DataFrame, w: RequestWarehouse) -> DataFrame:
+    """Add ``knows_<key>`` for each foreign key: true where its dimension has a row, NULL where it doesn't."""
+    for key, dim in FOREIGN_KEYS:
+        requests = lookup(requests, w.table(dim).select(key).distinct().withColumn(f"knows_{key}", F.lit(True)), key)
+    return requests
+
+
+def staged_row_tests(submitted_text: Column | None = None) -> list[q.RowTest]:
+    """The tests that a single staged request (with known keys) passes or fails.
+
+    ``submitted_text`` is shown for a missing submission time instead of the missing value.
+    """
+    def name(test: str, column: str) -> str:
+        return f"{test}__stg_service_requests__{column}"
+
+    def outside(column: str, values: list[str]) -> q.RowTest:
+        return q.RowTest(name("accepted_values", column), ~F.col(column).isin(values), value=F.col(column))
+
+    return [
+        q.RowTest(name("not_null", "submitted_at"), F.col("submitted_at").isNull(), value=submitted_text),
+        outside("priority", ["Low", "Medium", "High"]), outside("status", ["Resolved", "Open", "Reopened"]),
+        *[q.RowTest(name("relationships", key), F.col(key).isNotNull() & F.col(f"knows_{key}").isNull(),
+                    value=F.col(key)) for key, _ in FOREIGN_KEYS],
     ]
-    return checks
 
 
-def _backlog_not_dense(backlog: DataFrame) -> DataFrame:
+def quarantine(w: RequestWarehouse) -> tuple[DataFrame, DataFrame]:
+    """Stage the requests and write those that pass all row tests apart from those that fail one.
+
+    Each request is tagged with all tests that it fails in the same pass that stages it. One write then puts accepted
+    and rejected requests into folders of their own, so none is lost or in both. Returns the accepted requests with the
+    columns of staging, and one row per rejected request and failed test; both replace the tables of the last run.
+    """
+    staged = with_known_keys(wh.stage_requests(w.raw_requests, keep_text=["submitted_at"]), w)
+    tagged = q.tag_failures(staged, staged_row_tests(F.col("landed_submitted_at"))).select(
+        *wh.STAGED_COLUMNS, "failed_tests", (F.size("failed_tests") == 0).alias("is_accepted"))
+    tagged = w.publish(tagged, "staging", "tested_service_requests", partition_by=["is_accepted"])
+    rejected = tagged.filter(~F.col("is_accepted")).select("request_id", F.inline("failed_tests"))
+    return (tagged.filter("is_accepted").select(*wh.STAGED_COLUMNS),
+            w.publish(rejected, "staging", "quarantined_service_requests"))
+
+
+def quarantine_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged requests that fail a row test, with each test and the value it saw; all others are written for publishing."""
+    return quarantine(RequestWarehouse(spark, source_dir, area="quarantine"))[1]
+
+
+RECENT_FROM = dt.datetime(2025, 10, 1)
+
+
+def checks_with_thresholds(spark: SparkSession, source_dir: str, recent_from: dt.datetime = RECENT_FROM) -> DataFrame:
+    """Checks of the request fact that cover some of its rows and bear a stated number of failures, in one scan.
+
+    ``retired_service_seen`` wants failures: the history before ``recent_from`` must still hold services that have left
+    the catalogue since.
+    """
+    w = RequestWarehouse(spark, source_dir)
+    services = w.services.select("service_id", F.lit(True).alias("in_catalogue")).distinct()
+    unknown = F.col("service_id").isNotNull() & F.col("in_catalogue").isNull()
+    recent = F.col("submitted_at") >= ntz_literal(recent_from)
+    report = q.row_test_report(lookup(w.fact, services, "service_id"), [
+        q.RowTest("submitted_at_known", F.col("submitted_at").isNull(), error_if="> 1000"),
+        q.RowTest("resolved_has_time", F.col("resolved_at").isNull(), F.col("status") == "Resolved"),
+        q.RowTest("closed_hours_valid", F.col("has_invalid_duration"), F.col("is_open") == 0,
+                  warn_if="> 100", error_if="> 10000"),
+        q.RowTest("recent_service_known", unknown, recent, error_if="> 100"),
+        q.RowTest("retired_service_seen", unknown, ~recent, warn_if=None, error_if="< 1"),
+    ])
+    return report.withColumnRenamed("test_name", "check_name")
+
+
+def warehouse_test_report(w: RequestWarehouse) -> DataFrame:
+    """Failures, severity and verdict of the warehouse's 34 tests.
+
+    Tests on single rows share one scan of their table; only uniqueness needs jobs of its own.
+    """
+    fact, backlog = w.fact, w.backlog_mart
+    hours, target = F.col("resolution_hours"), F.col("target_resolution_hours")
     months = backlog.select(F.count_distinct("month_start")).scalar()
-    per_dept = backlog.groupBy("department_id").agg(F.count(F.lit(1)).alias("months_present"))
-    return per_dept.filter(F.col("months_present") != months)
+    per_department = backlog.groupBy("department_id").agg(F.count(F.lit(1)).alias("months_present"))
+    staged_tests = [replace(test, value=test.value if test.name.startswith("accepted_values") else None)
+                    for test in staged_row_tests()]
+    groups = [
+        (with_known_keys(w.staged, w), [
+            q.RowTest("not_null__stg_service_requests__request_id", F.col("request_id").isNull()), *staged_tests]),
+        (fact, [
+            q.RowTest("not_null__fct_service_requests__request_id", F.col("request_id").isNull()),
+            q.RowTest("accepted_values__fct_service_requests__sla_met", ~F.col("sla_met").isin(0, 1),
+                      value=F.col("sla_met")),
+            q.RowTest("accepted_values__fct_service_requests__resolution_band",
+                      ~F.col("resolution_band").isin("Fast", "On-time", "Slow"), value=F.col("resolution_band")),
+            q.RowTest("assert_no_zero_hour_resolutions", hours <= 0),
+            q.RowTest("assert_resolution_after_submission", F.col("resolved_at") < F.col("submitted_at"), error_if=None),
+            q.RowTest("assert_sla_met_agrees_with_target",
+                      F.col("sla_met") != F.when(hours <= target, 1).otherwise(0)),
+        ]),
+        (backlog, [q.RowTest("not_null__mart_department_backlog__cumulative_backlog",
+                             F.col("cumulative_backlog").isNull())]),
+        (per_department, [q.RowTest("assert_backlog_spine_is_dense", F.col("months_present") != months)]),
+    ]
+    keyed = [("stg_service_requests", w.staged, "request_id"), ("fct_service_requests", fact, "request_id")]
+    for name, dim, key in [("service", wh.dim_service(w.services), "service_id"),
+                           ("channel", wh.dim_channel(w.channels), "channel_id"),
+                           ("district", wh.dim_district(w.districts), "district_id"),
+                           ("department", wh.dim_department(w.departments), "department_id")]:
+        for model, df in [(f"stg_{name}s", w.table(f"{name}s")), (f"dim_{name}", dim)]:
+            keyed.append((model, df, key))
+            groups.append((df, [q.RowTest(f"not_null__{model}__{key}", F.col(key).isNull())]))
+
+    reports = [q.row_test_report(df, tests).select(
+        "test_name", "failures",
+        F.when(F.col("test_name").isin([t.name for t in tests if t.error_if is None]), "warn").otherwise("error")
+        .alias("severity"),
+        F.when(F.col("status") == "error", "fail").otherwise(F.col("status")).alias("status")) for df, tests in groups]
+    reports.append(q.quality_report([q.Check(f"unique__{model}__{key}", q.unique(df, key)) for model, df, key in keyed]))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def publish_models(w: RequestWarehouse) -> RequestWarehouse:
@@ -258,4 +324,4 @@ def publish_models(w: RequestWarehouse) -> RequestWarehouse:
 def warehouse_test_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the models, then report failures, severity and verdict of each of the 34 tests."""
     w = publish_models(RequestWarehouse(spark, source_dir))
-    return q.quality_report(warehouse_checks(w))
+    return warehouse_test_report(w)

@@ -20,15 +20,17 @@ from sluice.sources.tables import read_table
 
 
 class RequestWarehouse:
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, area: str = ""):
+        """``area`` keeps the tables of a separate build apart from those of other jobs over the same source."""
         self.spark = spark
         self.source_dir = source_dir
+        self.area = area
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
 
     def path(self, layer: str, name: str) -> str:
-        return table_path(self.spark, self.source_dir, layer, name)
+        return table_path(self.spark, self.source_dir, f"{self.area}/{layer}".lstrip("/"), name)
 
     def publish(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace the table ``layer/name`` with ``df`` and return a reader of the written table."""
@@ -37,7 +39,7 @@ class RequestWarehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        out = self.spark.read.parquet(path)
+        out = self.spark.read.schema(df.schema).parquet(path)
         if partition_by:
             # Partition columns come back last; restore the model's column order.
             out = out.select(*df.columns)

@@ -130,7 +130,7 @@ def _prepared_split(spark: SparkSession, source_dir: str, features, scale: bool
     return split, _persist(train), _persist(test)
 
 
-def _evaluate(model, test: DataFrame) -> tuple[float, float]:
+def evaluate(model, test: DataFrame) -> tuple[float, float]:
     scored = model.transform(test).withColumn("score", ml.positive_probability())
     return ml.accuracy(scored, "label"), ml.auc(scored, "label", "score")
 
@@ -144,7 +144,7 @@ def logistic_fit_report(spark: SparkSession, source_dir: str) -> DataFrame:
         split, train, test = _prepared_split(spark, source_dir, feats)
         try:
             model = _logistic(train.count()).fit(train)
-            acc, auc = _evaluate(model, test)
+            acc, auc = evaluate(model, test)
         finally:
             for d in (split, train, test):
                 d.unpersist()
@@ -218,7 +218,7 @@ def boosted_trees_sla(spark: SparkSession, source_dir: str) -> DataFrame:
     try:
         model = GBTClassifier(maxIter=BOOSTED_TREES, maxDepth=BOOSTED_DEPTH, stepSize=BOOSTED_STEP, maxBins=MAX_BINS,
                               seed=SEED, checkpointInterval=10, cacheNodeIds=True).fit(train)
-        acc, auc = _evaluate(model, test)
+        acc, auc = evaluate(model, test)
     finally:
         for d in (split, train, test):
             d.unpersist()
@@ -368,32 +368,36 @@ def feature_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     return auc.select("feature", "n_pos", "n_neg", "auc")
 
 
-def _fit_nightly(feats: DataFrame):
-    """The nightly forest, the function that prepares rows for it, and the labelled rows with their hold-out flag.
+def fit_scoring_forest(train: DataFrame):
+    """The forest that scores requests, fitted on all given labelled rows, and the function that prepares rows for it.
 
     Medians and the scaler come from the training rows alone. These are placed
     and sorted by request, since the trees' samples depend on row order.
     """
-    split = _persist(_split_labelled(feats.filter(F.col("sla_met").isNotNull())))
-    train = split.filter(~F.col("is_test")).repartitionByRange("request_id").sortWithinPartitions("request_id")
+    train = train.repartitionByRange("request_id").sortWithinPartitions("request_id")
     med = ml.fit_medians(train, HONEST_FEATURES)
     sc = ml.fit_scaler(ml.fill_medians(train, med), HONEST_FEATURES)
 
     def prepared(df: DataFrame) -> DataFrame:
         return ml.assemble(ml.apply_scaler(ml.fill_medians(df, med), sc), HONEST_FEATURES)
 
-    return _forest(SCORING_TREES, min_leaf=SCORING_MIN_LEAF).fit(prepared(train)), prepared, split
+    return _forest(SCORING_TREES, min_leaf=SCORING_MIN_LEAF).fit(prepared(train)), prepared
+
+
+def _fit_nightly(feats: DataFrame):
+    """The nightly forest, the function that prepares rows for it, and the labelled rows with their hold-out flag."""
+    split = _persist(_split_labelled(feats.filter(F.col("sla_met").isNotNull())))
+    return *fit_scoring_forest(split.filter(~F.col("is_test"))), split
 
 
-def score_requests(spark: SparkSession, source_dir: str) -> tuple[DataFrame, dict]:
-    """Nightly model: train a forest on a stratified 75% of labelled requests, score every request.
+def score_requests(feats: DataFrame) -> tuple[DataFrame, dict]:
+    """Nightly model: train a forest on a stratified 75% of the labelled rows of a feature table, score every row.
 
     Leaky columns (resolution hours, satisfaction) are excluded. Returns the
     predictions and the run's metrics.
     """
-    feats = _features(spark, source_dir)
     model, prepared, split = _fit_nightly(feats)
-    acc, auc = _evaluate(model, prepared(split.filter(F.col("is_test"))))
+    acc, auc = evaluate(model, prepared(split.filter(F.col("is_test"))))
     split.unpersist()
     scored = model.transform(prepared(feats))
     prob = F.round(ml.positive_probability(), 4)
@@ -413,8 +417,8 @@ def score_requests(spark: SparkSession, source_dir: str) -> tuple[DataFrame, dic
 
 def train_and_score_sla(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every request with the nightly forest and replace the predictions table."""
-    predictions, _ = score_requests(spark, source_dir)
     w = RequestWarehouse(spark, source_dir)
+    predictions, _ = score_requests(w.published_features)
     return w.publish(predictions, "marts", "sla_predictions")
 
 

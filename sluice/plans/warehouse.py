@@ -90,10 +90,14 @@ def copy_preference() -> list[Column]:
     return order
 
 
-def stage_requests(raw: DataFrame) -> DataFrame:
-    """Warehouse staging: typed, cleaned, one row per ``request_id``."""
+def stage_requests(raw: DataFrame, keep_text: list[str] | tuple = ()) -> DataFrame:
+    """Warehouse staging: typed, cleaned, one row per ``request_id``.
+
+    ``keep_text`` names landed columns whose text follows as ``landed_<column>``, from the copy that was kept.
+    """
     typed = type_raw_requests(raw)
-    return deduplicate(typed, ["request_id"], copy_preference()).select(*STAGED_COLUMNS)
+    return deduplicate(typed, ["request_id"], copy_preference()).select(
+        *STAGED_COLUMNS, *[F.col(f"__raw_{c}").alias(f"landed_{c}") for c in keep_text])
 
 
 def enrich_requests(staged: DataFrame, services: DataFrame, channels: DataFrame,
