@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.arrays import prefix_hash, segments, span_hash, text_blocks, values, word_spans
-from sluice.llm.exchange import (by_document, dealt, document_key, gathered, pack, partitions, saved, unpack,
-                                 work_folder)
+from sluice.llm.arrays import mix, prefix_hash, segments, span_hash, text_blocks, values, word_spans
+from sluice.llm.exchange import by_document, dealt, document_key, pack, partitions, saved, unpack, work_folder
 
-SPANS = {"digest": "u8", "doc": "i8", "tag": "i4", "start": "i4", "size": "i4"}
+REPEATED = {"doc": "i8", "tag": "i4", "start": "i4", "size": "i4"}
+SPANS = {"digest": "u8"} | REPEATED
 
 
 def chunk_edges(sums: np.ndarray, data: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
@@ -75,17 +75,23 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         new[1:] = x["digest"][1:] != x["digest"][:-1]
         rows = x["doc"] > x["doc"][np.flatnonzero(new)][np.cumsum(new) - 1]
         if rows.any():
-            yield by_document(x["doc"][rows], x["tag"][rows], {k: x[k][rows] for k in ("start", "size")})
+            yield pack(mix(x["doc"][rows].view(np.uint64)), count, {k: x[k][rows] for k in REPEATED})
 
-    found = saved(dealt(keyed.drop("row"), spans, SPANS, count).mapInArrow(
-        repeated, "doc long, tag int, start binary, size binary"), f"{folder}/spans")
-    found = found.groupBy("doc", "tag").agg(F.collect_list("start").alias("start"), F.collect_list("size").alias("size"))
+    def collected(batches):
+        x = unpack(batches, REPEATED)
+        if len(x["doc"]):
+            yield by_document(x["doc"], x["tag"], {k: x[k] for k in ("start", "size")})
+
+    found = saved(dealt(dealt(keyed.drop("row"), spans, SPANS, count), repeated, REPEATED, count).mapInArrow(
+        collected, "doc long, tag int, start binary, size binary"), f"{folder}/spans")
 
     def cut(batches):
         for batch in batches:
             texts, removed, cuts = [], [], []
-            for row, text in enumerate(batch.column(batch.schema.get_field_index("text")).to_pylist()):
-                runs = repeated_runs(text.encode(), *gathered(batch, row, "start", "size"), min_words)
+            column = {name: batch.column(batch.schema.get_field_index(name)) for name in ("text", "start", "size")}
+            for row, text in enumerate(column["text"].to_pylist()):
+                start, size = (np.frombuffer(column[name][row].as_py() or b"", np.int32) for name in ("start", "size"))
+                runs = repeated_runs(text.encode(), start, size, min_words)
                 data = memoryview(text.encode())
                 edges = [0, *(x for run in runs for x in run), len(data)]
                 texts.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode())

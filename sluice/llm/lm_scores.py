@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from sluice.llm.arrays import mix, segments, text_blocks, values, word_hashes
 from sluice.llm.exchange import dealt, document_key, pack, partitions, saved, unpack, work_folder
 
+#: Words of the corpus that one task scores at a time, and bytes of text that one cuts into pairs: they bound its memory.
+TASK_WORDS, TEXT_BYTES = 1 << 19, 1 << 20
 #: Stands for the start of a document, as the word before its first one.
 START = 0
 SUMS = {"doc": "i8", "tag": "i4", "logs": "f4", "words": "i4", "backed": "i4"}
@@ -86,6 +88,7 @@ def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     count = partitions(spark)
     known, times, total = common_words(saved(word_counts(docs, text_column), f"{work_folder(spark)}/words"), common)
+    count = max(count, -(-total // TASK_WORDS))
     shared = spark.sparkContext.broadcast((known, times))
     keyed = docs.select(F.col(id_column).alias("doc_id"), *document_key(id_column, text_column),
                         F.col(text_column).alias("text"))
@@ -97,7 +100,7 @@ def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
             at = np.minimum(np.searchsorted(hashes, words), len(hashes) - 1)
             return at.astype(np.uint64), hashes[at] == words
 
-        for rows, data, offsets in text_blocks(batches):
+        for rows, data, offsets in text_blocks(batches, limit=TEXT_BYTES):
             text, before, word = word_pairs(data, offsets)
             if not len(word):
                 continue
