@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from sluice.llm.arrays import mix, segments, text_blocks, values, word_hashes
 from sluice.llm.exchange import dealt, document_key, pack, partitions, saved, unpack, work_folder
 
-#: Words of the corpus that one task scores at a time, and bytes of text that one cuts into pairs: they bound its memory.
-TASK_WORDS, TEXT_BYTES = 1 << 19, 1 << 20
+#: Places that a task scores at a time, and bytes of text that it cuts into pairs at a time: they bound its memory.
+SCORED_PLACES, TEXT_BYTES = 1 << 17, 1 << 20
 #: Stands for the start of a document, as the word before its first one.
 START = 0
 SUMS = {"doc": "i8", "tag": "i4", "logs": "f4", "words": "i4", "backed": "i4"}
@@ -88,7 +88,6 @@ def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     count = partitions(spark)
     known, times, total = common_words(saved(word_counts(docs, text_column), f"{work_folder(spark)}/words"), common)
-    count = max(count, -(-total // TASK_WORDS))
     shared = spark.sparkContext.broadcast((known, times))
     keyed = docs.select(F.col(id_column).alias("doc_id"), *document_key(id_column, text_column),
                         F.col(text_column).alias("text"))
@@ -122,11 +121,9 @@ def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
                         "kind": np.full(chosen.sum(), kind, np.int8), "key": key[chosen], "other": other[chosen],
                         "doc": doc[chosen], "tag": tag[chosen], "own": own[chosen]})
 
-    def score(batches):
-        x = unpack(batches, PLACES)
-        if not len(x["key"]):
-            return
-        kind, key, other, own = x["kind"], x["key"], x["other"], x["own"].astype(np.int64)
+    def score_places(kind, key, other, own):
+        """Which places count here, and for these the logarithms of their scores and the words without a known pair."""
+        own = own.astype(np.int64)
         pair = mix(key + mix(other + (kind.astype(np.uint64) << np.uint64(60))))
         order = np.argsort(pair, kind="stable")
         new = np.append(True, np.diff(pair[order]) != 0)
@@ -146,10 +143,24 @@ def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
         seen = others > 0
         logs = np.log(np.where(seen, others / np.maximum(before - own, 1),
                                backoff * np.maximum(word - own, 1) / total)) * own
-        mine = np.where(seen, kind != AT_WORD, kind != AT_BEFORE)
-        if not mine.any():
+        mine = np.flatnonzero(np.where(seen, kind != AT_WORD, kind != AT_BEFORE))
+        return mine, logs[mine], np.where(seen, 0, own)[mine]
+
+    def score(batches):
+        x = unpack(batches, PLACES)
+        # All places of a key are scored together, but not all keys at once.
+        pieces = -(-len(x["key"]) // SCORED_PLACES)
+        piece = (mix(x["key"]) >> np.uint64(32)) % np.uint64(max(pieces, 1))
+        found = []
+        for number in range(pieces):
+            rows = np.flatnonzero(piece == number)
+            if len(rows):
+                mine, logs, backed = score_places(*(x[k][rows] for k in ("kind", "key", "other", "own")))
+                found.append((rows[mine].astype(np.int32), logs.astype(np.float32), backed.astype(np.int32)))
+        if not sum(len(rows) for rows, *_ in found):
             return
-        sums = by_row(x["doc"][mine], x["tag"][mine], logs[mine], own[mine], np.where(seen, 0, own)[mine])
+        mine, logs, backed = (np.concatenate(v) for v in zip(*found, strict=True))
+        sums = by_row(x["doc"][mine], x["tag"][mine], logs, x["own"][mine], backed)
         yield pack(mix(sums[0].astype(np.uint64)), count,
                    {k: v.astype(kind) for (k, kind), v in zip(SUMS.items(), sums, strict=True)})
 
