@@ -90,6 +90,16 @@ def copy_preference() -> list[Column]:
     return order
 
 
+def preference_key() -> Column:
+    """The warehouse's copy preference as one orderable struct (smaller wins; NULLs last where the rule says)."""
+    def last(c):
+        return [F.col(c).isNull(), F.col(c)]
+    fields = [F.col("submitted_at").isNull(), *last("resolved_at"), *last("__extracted_at")]
+    for c in RAW_REQUEST_COLUMNS:
+        fields += last(f"__raw_{c}")
+    return F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)])
+
+
 def stage_requests(raw: DataFrame, keep_text: list[str] | tuple = ()) -> DataFrame:
     """Warehouse staging: typed, cleaned, one row per ``request_id``.
 
