@@ -45,11 +45,13 @@ def url_path(column) -> Column:
 
 
 def url_parameter(column, name: str) -> Column:
-    """Value between ``name=`` and the next ``&``; NULL when absent or empty.
+    """Value between the first ``name=`` and the next ``&``; NULL when absent or empty.
 
     A plain substring match, so a longer parameter name ending in ``name=`` matches too.
     """
-    after = F.split_part(col_of(column), F.lit(f"{name}="), F.lit(2))
+    c = col_of(column)
+    found = F.instr(c, f"{name}=")
+    after = F.when(found > 0, F.substring(c, found + len(name) + 1, 1 << 30))
     return F.nullif(F.split_part(after, F.lit("&"), F.lit(1)), F.lit(""))
 
 

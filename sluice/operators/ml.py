@@ -271,11 +271,15 @@ def ward_labels(centres: np.ndarray, weights: np.ndarray, cuts) -> dict[int, np.
     return out
 
 
-def classification_report(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Precision, recall, F1 and support per class, plus macro and support-weighted means, from one aggregation."""
+def classification_report(df: DataFrame, label: str = "label", prediction: str = "prediction",
+                          classes: Sequence | None = None) -> DataFrame:
+    """Precision, recall, F1 and support per class, plus macro and support-weighted means, from one aggregation.
+
+    Name the ``classes`` to report those as well that no row has; without, the ones found are reported.
+    """
     counts = df.groupBy(F.col(label).alias("actual"), F.col(prediction).alias("predicted")).agg(
         F.count(F.lit(1)).alias("n")).collect()
-    classes = sorted({r["actual"] for r in counts} | {r["predicted"] for r in counts})
+    classes = classes or sorted({r["actual"] for r in counts} | {r["predicted"] for r in counts})
     n = {(r["actual"], r["predicted"]): r["n"] for r in counts}
     rows = []
     for c in classes:

@@ -159,7 +159,8 @@ def mutually_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_b
 
     ``gaps``: 'allowed' (upper <= next lower), 'not_allowed' (upper = next lower)
     or 'required' (upper < next lower). ``open_upper`` replaces a NULL upper bound.
-    Adds a ``violation`` column: 'null_bound', 'not_increasing' or 'overlap' / 'gap'.
+    Adds a ``violation`` column: 'null_bound', 'not_increasing', 'overlap', 'gap', or 'no_gap' where ranges touch
+    but have to leave one.
     """
     up = F.coalesce(F.col(upper), open_upper) if open_upper is not None else F.col(upper)
     w = (Window.partitionBy(*partition_by).orderBy(lower, upper) if partition_by
@@ -180,7 +181,7 @@ def mutually_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_b
     label = (F.when(lo.isNull() | hi.isNull(), "null_bound")
              .when(~increasing, "not_increasing")
              .when(nxt.isNotNull() & ~ok_next,
-                   F.lit("gap") if gaps == "required" else F.when(hi < nxt, "gap").otherwise("overlap")))
+                   F.when(hi < nxt, "gap").when(hi > nxt, "overlap").otherwise("no_gap")))
     return base.withColumn("violation", label).filter(F.col("violation").isNotNull()).drop("__next_lower")
 
 

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.common import col_of
-
 # Largest dimension (in rows) that is shipped whole to every task of a join.
 DEFAULT_BROADCAST_ROWS = 200_000
 
@@ -111,29 +109,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def get_column_values(df: DataFrame, column: str, max_records: int | None = None,
-                      where: Column | None = None) -> DataFrame:
-    """Distinct values of a column, most frequent first (ties by value), with counts and positions."""
-    src = df if where is None else df.filter(where)
-    counts = src.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-    w = Window.orderBy(F.col("rows").desc(), F.col(column).asc())
-    ranked = counts.withColumn("position", F.row_number().over(w))
-    if max_records is not None:
-        ranked = ranked.filter(F.col("position") <= max_records)
-    return ranked
-
-
 def star(df: DataFrame, except_columns: Sequence[str] = (), prefix: str = "", suffix: str = "") -> DataFrame:
     """All columns but a case-insensitive exclusion list, optionally renamed with a prefix and suffix."""
     excluded = {c.lower() for c in except_columns}
     return df.select(*[F.col(c).alias(f"{prefix}{c}{suffix}") for c in df.columns if c.lower() not in excluded])
-
-
-def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Alias of ``deduplicate`` for top-1-per-group reports."""
-    return deduplicate(df, keys, order)
-
-
-def with_null_safe_key(cols: Sequence[str]) -> Column:
-    """A struct of the columns, usable as a grouping key where NULLs group together."""
-    return F.struct(*[col_of(c) for c in cols])

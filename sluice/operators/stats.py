@@ -165,14 +165,45 @@ def cumulative_below(counts: DataFrame, keys: Sequence[str], value: str, measure
                          *[(F.col(f"__in_{m}") + F.col(f"__o_{m}")).alias(f"below_{m}") for m in measures])
 
 
-def rank_sums(df: DataFrame, value: str, positive: Column, keys: Sequence[str] = ()) -> DataFrame:
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Number the rows of each group from 1 without gaps; ``order`` must leave no ties.
+
+    A window over the keys would sort a whole group in one task. Here the rows are range-partitioned and numbered within
+    each range, and the sizes of the earlier ranges are added. Rows with NULL keys form groups like all others.
+    """
+    # A struct is never NULL itself, so rows without a key join like all others.
+    rows = df.select("*", F.struct(F.lit(0), *keys).alias("__group"), F.struct(*order).alias("__order"),
+                     F.lit(1).cast("long").alias("__one"))
+    ranked = cumulative_below(rows, ["__group"], "__order", ["__one"])
+    return ranked.select(*df.columns, (F.col("below___one") + 1).cast("int").alias(name))
+
+
+def get_column_values(df: DataFrame, column: str, max_records: int | None = None,
+                      where: Column | None = None) -> DataFrame:
+    """Distinct values of a column, most frequent first (ties by value), with counts and positions.
+
+    With ``max_records`` only that many values are ever sorted in one task; without, ranges of values are.
+    """
+    src = df if where is None else df.filter(where)
+    counts = src.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    order = [F.col("rows").desc(), F.col(column).asc()]
+    if max_records is None:
+        return rank_within(counts, [], [-F.col("rows"), F.col(column)])
+    top = counts.orderBy(*order).limit(max_records)
+    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+
+def label_counts(df: DataFrame, value: str, positive: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """Positive and negative rows (``pos``, ``neg``) of each distinct value."""
+    return (df.filter(F.col(value).isNotNull()).groupBy(*keys, value)
+            .agg(F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg")))
+
+
+def rank_sums(counts: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
     """Per group: n_pos, n_neg, the mid-rank sum of the positives and the tie correction sum(t^3 - t).
 
-    Ties share the mean of their ranks. Works on distinct values with counts.
+    Ties share the mean of their ranks. Works on the distinct values that `label_counts` gives.
     """
-    counts = (df.filter(F.col(value).isNotNull())
-              .groupBy(*keys, value)
-              .agg(F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg")))
     counts = counts.withColumn("t", F.col("pos") + F.col("neg"))
     cum = cumulative_below(counts, keys, value, ["t"])
     mid_rank = F.col("below_t") + (F.col("t") + 1) / 2.0
@@ -185,7 +216,7 @@ def rank_sums(df: DataFrame, value: str, positive: Column, keys: Sequence[str] =
 
 def roc_auc(df: DataFrame, score: str, label: Column, keys: Sequence[str] = ()) -> DataFrame:
     """Exact ROC AUC per group: P(score of a positive > score of a negative), ties counted as half."""
-    rs = rank_sums(df, score, label, keys)
+    rs = rank_sums(label_counts(df, score, label, keys), score, keys)
     npos, nneg = F.col("n_pos").cast("double"), F.col("n_neg").cast("double")
     u = F.col("rank_sum_pos") - npos * (npos + 1) / 2
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), u / (npos * nneg))
@@ -196,10 +227,11 @@ def roc_auc(df: DataFrame, score: str, label: Column, keys: Sequence[str] = ())
 def mann_whitney(df: DataFrame, value: str, group1: Column) -> DataFrame:
     """Two-sided Mann-Whitney U with tie and continuity correction, U for the first group, and group medians."""
     v = F.col(value).cast("double")
-    src = df.filter(F.col(value).isNotNull())
-    rs = rank_sums(src, value, group1)
-    med = src.agg(F.percentile(F.when(group1, v), 0.5).alias("median_1"),
-                  F.percentile(F.when(~group1, v), 0.5).alias("median_2"))
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = label_counts(df, value, group1).checkpoint()
+    rs = rank_sums(counts, value)
+    med = counts.agg(F.percentile(v, 0.5, F.col("pos")).alias("median_1"),
+                     F.percentile(v, 0.5, F.col("neg")).alias("median_2"))
     n1, n2 = F.col("n_pos").cast("double"), F.col("n_neg").cast("double")
     n = n1 + n2
     u = F.col("rank_sum_pos") - n1 * (n1 + 1) / 2
@@ -268,12 +300,14 @@ def gaussian_kde(df: DataFrame, value: str, group: str, points: int = 200) -> Da
 def box_stats(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR, and the outlier count, per group."""
     v = F.col(value).cast("double")
-    src = df.filter(F.col(value).isNotNull()).select(*keys, v.alias("v"))
-    q = src.groupBy(*keys).agg(F.percentile("v", [0.25, 0.5, 0.75]).alias("__q"))
+    # Both uses below start from the counts by value, which are written once.
+    ensure_checkpoint_dir(df.sparkSession)
+    vc = (df.filter(F.col(value).isNotNull()).groupBy(*keys, v.alias("v"))
+          .agg(F.count(F.lit(1)).alias("c")).checkpoint())
+    q = vc.groupBy(*keys).agg(F.percentile("v", [0.25, 0.5, 0.75], F.col("c")).alias("__q"))
     q = q.select(*keys, F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"))
     q = q.withColumn("__lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "__hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    vc = src.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
     joined = vc.join(broadcast_if_small(q), list(keys))
     inside = (F.col("v") >= F.col("__lo")) & (F.col("v") <= F.col("__hi"))
     # The whiskers are the extreme values inside the fences, so a value lies outside the whiskers

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sluice.functions import (daypart, parse_iso_timestamp, parse_mixed_timestamp, round_ratio_half_up,
                               sla_ratio, slugify_text, surrogate_key, url_host, url_parameter, url_path)
 from sluice.operators import stats as st
-from sluice.operators.relational import get_column_values, lookup
+from sluice.operators.relational import lookup
 from sluice.operators.reshape import pivot, unpivot
 from sluice.plans.context import RequestWarehouse
 from sluice.plans.warehouse import FEATURE_COLUMNS, month_range
@@ -207,7 +207,7 @@ def frequent_column_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five most frequent age bands of closed requests, with counts and positions."""
     staged = RequestWarehouse(spark, source_dir).staged
     closed = ~(F.col("status") == "Open") | F.col("status").isNull()
-    top = get_column_values(staged, "citizen_age_band", max_records=5, where=closed)
+    top = st.get_column_values(staged, "citizen_age_band", max_records=5, where=closed)
     return top.select("citizen_age_band", F.col("rows").cast("long"), F.col("position").cast("int"))
 
 

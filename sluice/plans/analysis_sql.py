@@ -235,7 +235,7 @@ SELECT page_id,
        split_part(CASE WHEN strpos(s, '/') > 0 THEN substr(s, strpos(s, '/') + 1)
                        WHEN strpos(s, '?') > 0 THEN substr(s, strpos(s, '?'))
                        ELSE s END, '?', 1) AS path,
-       nullif(split_part(split_part(url, 'utm_source=', 2), '&', 1), '') AS utm_source
+       nullif(regexp_extract(url, '(?s)utm_source=([^&]*)', 1), '') AS utm_source
 FROM s
 """
 

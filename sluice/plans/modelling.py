@@ -440,7 +440,7 @@ def nightly_classification_report(spark: SparkSession, source_dir: str) -> DataF
     model, prepared, split = _fit_nightly(_features(spark, source_dir))
     held_out = model.transform(prepared(split.filter(F.col("is_test")))).select(
         *[F.when(F.col(c) == 1, "met").otherwise("missed").alias(c) for c in ("label", "prediction")])
-    report = ml.classification_report(held_out)
+    report = ml.classification_report(held_out, classes=["missed", "met"])
     split.unpersist()
     return report.select("class", *[F.round(c, 3).alias(c) for c in ("precision", "recall", "f1")], "support")
 

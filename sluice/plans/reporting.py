@@ -57,6 +57,7 @@ def sla_mart_editions(spark: SparkSession, source_dir: str) -> DataFrame:
     figures = figures.withColumn("sla_met_rate", F.when(
         shown, round_ratio_half_up("requests_within_sla", "requests_judged", 4, 10)))
     change = F.col("sla_met_rate") - F.lag("sla_met_rate").over(series)
+    figures = figures.withColumn("requests_within_sla", F.when(F.col("requests_judged") > 0, F.col("requests_within_sla")))
     return figures.withColumn("rate_change", change.cast(RATE_TYPE)).filter(shown).select(
         "edition", "month_start", "service_id", *measures, "sla_met_rate", "rate_change")
 

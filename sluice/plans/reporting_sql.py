@@ -17,7 +17,7 @@ judged AS (
     FROM copies LEFT JOIN services USING (service_id) WHERE rn = 1 AND submitted_at IS NOT NULL),
 figures AS (
     SELECT edition, month_start, service_id, count(*) AS requests, count(met) AS requests_judged,
-           CAST(coalesce(sum(met), 0) AS BIGINT) AS requests_within_sla
+           CAST(sum(met) AS BIGINT) AS requests_within_sla
     FROM judged WHERE month_start <= edition GROUP BY ALL),
 rated AS (SELECT *, {exact_round("requests_within_sla", "requests_judged", 4, 10)} AS sla_met_rate FROM figures),
 ordered AS (SELECT edition, lag(edition) OVER (ORDER BY edition) AS preceding FROM editions)

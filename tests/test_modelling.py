@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from sluice.plans import modelling as m
+from sluice.plans.context import RequestWarehouse
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +84,86 @@ def test_nightly_scoring_report_and_sweep(spark, src):
     assert all(r["tp"] + r["fp"] + r["fn"] + r["tn"] == labelled for r in sweep)
     recalls = [r["recall"] for r in sweep]
     assert all(a <= b for a, b in zip(recalls, recalls[1:]))
+
+
+@pytest.fixture
+def small_models(monkeypatch):
+    """Fewer trees: these tests are about the reports, not about how good the models are."""
+    for name in ("FOREST_TREES", "SCORING_TREES", "BOOSTED_TREES"):
+        monkeypatch.setattr(m, name, 12)
+
+
+def test_standardized_features_have_zero_mean_and_unit_variance(spark, src):
+    x = m.standardized_features(spark, src).toPandas()[m.HONEST_FEATURES].to_numpy()
+    assert np.allclose(x.mean(0), 0, atol=1e-9) and np.allclose(x.std(0), 1)
+
+
+def test_band_forest_reports_its_confusion_matrix(spark, src, small_models):
+    n = {(r.actual, r.predicted): r for r in m.resolution_band_forest(spark, src).collect()}
+    assert len(n) == 9
+    for band in m.BANDS:
+        right = n[band, band]["count"]
+        actual = sum(n[band, other]["count"] for other in m.BANDS)
+        predicted = sum(n[other, band]["count"] for other in m.BANDS)
+        for other in m.BANDS:
+            r = n[band, other]
+            assert math.isclose(r.row_share, r["count"] / actual)
+            assert math.isclose(r.recall, right / actual) and math.isclose(r.precision, right / predicted)
+
+
+def test_tree_importances_add_up(spark, src, small_models):
+    boosted = m.boosted_trees_sla(spark, src).collect()
+    assert {r.feature for r in boosted} == set(m.HONEST_FEATURES)
+    assert math.isclose(sum(r.importance for r in boosted), 1) and boosted[0].auc > 0.6
+    forest = m.feature_importance(spark, src).toPandas()
+    assert math.isclose(forest["importance"].sum(), 1, abs_tol=1e-6)
+
+
+def test_redundant_pairs_match_numpy(spark, src):
+    rows = m._candidate_rows(spark, src).toPandas()[m.CANDIDATE_FEATURES].astype(float)
+    r = np.corrcoef(rows.to_numpy().T)
+    want = {frozenset((a, b)) for i, a in enumerate(m.CANDIDATE_FEATURES) for j, b in enumerate(m.CANDIDATE_FEATURES)
+            if i < j and abs(r[i, j]) > 0.3}
+    got = m.redundant_feature_pairs(spark, src).collect()
+    assert {frozenset(tuple(row)[:2]) for row in got} == want and want
+
+
+def test_two_segments_cover_all_requests(spark, src):
+    rows = m.kmeans_requests(spark, src).collect()
+    assert len(rows) == 2 and all(0 <= r.is_weekend <= 1 and 0 <= r.is_digital <= 1 for r in rows)
+
+
+def test_nightly_report_has_both_classes_and_means(spark, src, small_models):
+    rows = {r["class"]: r for r in m.nightly_classification_report(spark, src).collect()}
+    assert list(rows) == ["missed", "met", "macro avg", "weighted avg"]
+    assert rows["missed"].support + rows["met"].support == rows["macro avg"].support == rows["weighted avg"].support
+    assert abs(rows["macro avg"].recall - (rows["missed"].recall + rows["met"].recall) / 2) <= 0.001
+
+
+def test_cross_validation_beats_the_commoner_class(spark, src):
+    rows = m.cross_validate_feature_counts(spark, src, ks=(2, 9), folds=3).collect()
+    assert [r.k for r in rows] == [2, 9] and all(0.6 < r.mean_accuracy < 1 and r.std_accuracy < 0.1 for r in rows)
+
+
+def test_silhouettes_match_all_distances(spark, src):
+    rows = RequestWarehouse(spark, src).enriched.select("resolution_band", *m.HONEST_FEATURES).dropna().toPandas()
+    x = rows[m.HONEST_FEATURES].astype(float).to_numpy()
+    x = (x - x.mean(0)) / x.std(0)
+    bands, squares = rows["resolution_band"].to_numpy(), (x * x).sum(1)
+    distances = np.sqrt(np.maximum(squares[:, None] + squares - 2 * x @ x.T, 0))
+    np.fill_diagonal(distances, 0)
+    sums = {b: distances[:, bands == b].sum(1) for b in m.BANDS}
+    own = np.array([sums[b][i] for i, b in enumerate(bands)]) / np.array([(bands == b).sum() - 1 for b in bands])
+    other = np.min([np.where(bands == b, np.inf, sums[b] / (bands == b).sum()) for b in m.BANDS], axis=0)
+    score = (other - own) / np.maximum(other, own)
+    got = {r.band: r.mean_silhouette for r in m.silhouette_by_band(spark, src).collect()}
+    assert math.isclose(got["all"], score.mean(), abs_tol=1e-6)
+    assert all(math.isclose(got[b], score[bands == b].mean(), abs_tol=1e-6) for b in m.BANDS)
+
+
+def test_neighbours_and_the_leaderboard(spark, src, small_models):
+    knn = {r.variant: r for r in m.knn_sla(spark, src).collect()}
+    board = {r.model: r for r in m.compare_models(spark, src).collect()}
+    assert math.isclose(board["knn"].accuracy, knn["scaled"].accuracy, abs_tol=0.01)
+    assert sorted(r.rank for r in board.values()) == [1, 2, 3, 4, 5]
+    assert board[min(board, key=lambda k: board[k].rank)].accuracy == max(r.accuracy for r in board.values())

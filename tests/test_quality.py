@@ -91,3 +91,5 @@ def test_ranges_without_gaps_tell_gaps_from_overlaps(spark):
     ranges = spark.createDataFrame([(1, 3), (3, 5), (6, 9), (8, 10)], "lo int, hi int")
     bad = q.mutually_exclusive_ranges(ranges, "lo", "hi", gaps="not_allowed")
     assert {(r.lo, r.violation) for r in bad.collect()} == {(3, "gap"), (6, "overlap")}
+    bad = q.mutually_exclusive_ranges(ranges, "lo", "hi", gaps="required")
+    assert {(r.lo, r.violation) for r in bad.collect()} == {(1, "no_gap"), (6, "overlap")}

@@ -29,7 +29,6 @@ def test_latest_edition_agrees_with_the_mart(spark, small_dir):
     latest = editions.filter(F.col("edition") == editions.select(F.max("edition")).scalar())
     columns = ["month_start", "service_id", "requests", "requests_judged", "requests_within_sla", "sla_met_rate"]
     mart = warehouse_jobs.build_sla_mart(spark, small_dir).filter("month_start is not null")
-    mart = mart.fillna(0, ["requests_within_sla"])
     assert sorted(map(tuple, latest.select(columns).collect()), key=str) == sorted(
         map(tuple, mart.select(columns).collect()), key=str)
 

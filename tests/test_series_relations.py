@@ -34,3 +34,5 @@ def test_classification_report_means(spark):
     rep = {r["class"]: r for r in classification_report(df).collect()}
     assert rep["1.0"]["precision"] == 2 / 3 and rep["0.0"]["recall"] == 0.5
     assert abs(rep["macro avg"]["recall"] - 0.75) < 1e-12 and rep["weighted avg"]["support"] == 4
+    assert [r["class"] for r in classification_report(df.filter("false"), classes=["a", "b"]).collect()] == [
+        "a", "b", "macro avg", "weighted avg"]

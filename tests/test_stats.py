@@ -101,3 +101,20 @@ def test_anova_and_mutual_information(spark):
     mi = {r["feature"]: r["mi"] for r in st.mutual_information(df, ["a", "b"], "y").collect()}
     assert math.isclose(mi["a"], math.log(2), rel_tol=1e-9)
     assert mi["b"] >= 0
+
+
+def test_numbering_has_no_gaps(spark):
+    df = spark.range(500).select("id", F.when(F.col("id") % 5 > 0, F.col("id") % 2).alias("k"), (-F.col("id") % 7).alias("x"))
+    got = {}
+    for r in st.rank_within(df, ["k"], [F.col("x"), F.col("id")]).collect():
+        got.setdefault(r.k, []).append((r.x, r.id, r.position))
+    assert set(got) == {None, 0, 1}
+    for rows in got.values():
+        assert [position for *_, position in sorted(rows)] == list(range(1, len(rows) + 1))
+
+
+def test_column_values_by_frequency(spark):
+    df = spark.createDataFrame([("b",), ("a",), ("c",), ("c",), (None,), ("a",), ("d",)], "v string")
+    want = [("a", 2, 1), ("c", 2, 2), ("b", 1, 3), ("d", 1, 4)]
+    assert sorted(map(tuple, st.get_column_values(df, "v").collect()), key=lambda r: r[2]) == want
+    assert sorted(map(tuple, st.get_column_values(df, "v", 3).collect()), key=lambda r: r[2]) == want[:3]
