@@ -41,6 +41,14 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def unused_names(frame: DataFrame, *names: str) -> list[str]:
+    """The names behind as many underscores as it takes for none to be a column of a table."""
+    taken, prefix = {column.lower() for column in frame.columns}, "_"
+    while any(f"{prefix}{name}" in taken for name in names):
+        prefix += "_"
+    return [f"{prefix}{name}" for name in names]
+
+
 def document_key(doc_id: str, text: str) -> list[Column]:
     """Order and identity of a document as (doc, tag): rows that repeat an id with another text stay apart.
 

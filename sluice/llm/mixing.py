@@ -57,14 +57,16 @@ def _meet(one: Column, other: Column, seed: int) -> tuple[Column, Column]:
 
     up = F.least(words(1 - one["share"], one), words(other["share"], other))
     down = F.least(words(one["share"], one), words(1 - other["share"], other))
-    moved = F.when(_draw(seed, one["key"], other["key"]) * (up + down) < down, up).otherwise(-down)
+    # A document that a draw left whole moves by 0 words, so the direction can't be read from the words moved.
+    upwards = _draw(seed, one["key"], other["key"]) * (up + down) < down
+    moved = F.when(upwards, up).otherwise(-down)
 
     def after(doc, change, whole):
         share = doc["share"] + change / doc["size"]
         return F.struct(doc["key"].alias("key"), doc["size"].alias("size"), F.when(whole, F.round(share)).otherwise(
             F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))).alias("share"))
 
-    first_full = F.when(moved > 0, words(1 - one["share"], one) <= words(other["share"], other)).otherwise(
+    first_full = F.when(upwards, words(1 - one["share"], one) <= words(other["share"], other)).otherwise(
         words(one["share"], one) <= words(1 - other["share"], other))
     a, b = after(one, moved, first_full), after(other, -moved, ~first_full)
     return F.when(first_full, a).otherwise(b), F.when(first_full, b).otherwise(a)
@@ -98,14 +100,14 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     Returns one row for each document: doc_id, size (its words; null text: 0), source_size, target (words that its
     source should give), copies and taken (copies * size). No document is taken more than `most` times. Documents
     without words are taken as often as the whole part of their source's rate says, which adds no words. Rows that
-    repeat an id and size are drawn together in one step, then share its outcome. The same rows and seed give the same
+    repeat an id and text are drawn together in one step, then share its outcome. The same rows and seed give the same
     result. A null source is a source of its own. Further columns are ignored.
     """
     folder = work_folder(docs.sparkSession)
     sized = saved(docs.select(
         F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
-        F.regexp_count(F.coalesce(F.col(text_column), F.lit("")), F.lit(WORD)).cast("long").alias("size"))
-        .withColumn("key", F.xxhash64("doc_id", "size")), f"{folder}/sizes")
+        F.regexp_count(F.coalesce(F.col(text_column), F.lit("")), F.lit(WORD)).cast("long").alias("size"),
+        F.xxhash64(id_column, text_column).alias("key")), f"{folder}/sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     rate = F.coalesce(F.least(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(float(most))), F.lit(0.0))
     targets = saved(targets.withColumn("rate", rate), f"{folder}/targets")

@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.exchange import unused_names
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Buckets of the hashed n-grams; the two distributions stay this small on any corpus.
 BUCKETS = 10_000
@@ -96,24 +98,25 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_i
     weights = F.from_json(F.lit(str(bucket_weights(docs, trusted, id_column, text_column, buckets))), "array<double>")
     text = F.coalesce(F.col(text_column), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    words = F.col("_words")
+    held, placed, windows, with_words = unused_names(docs, "words", "placed", "windows", "lines")
+    words = F.col(held)
     weighed = F.transform(words, lambda word, i: sum(
         F.get(weights, bucket) for bucket in ngram_buckets(words, word, i, buckets)))
     measured = (
         # Rows that explode from one-element arrays: a filter on the result can't move their making into its conditions.
-        docs.select("*", F.explode(F.array(word_array(F.col(text_column)))).alias("_words"))
-        .select("*", F.explode(F.array(placed_windows(words))).alias("_placed"))
-        .select("*", F.explode(F.array(F.sort_array("_placed"))).alias("_windows"))
-        .withColumn("_lines", lines)
+        docs.select("*", F.explode(F.array(word_array(F.col(text_column)))).alias(held))
+        .select("*", F.explode(F.array(placed_windows(words))).alias(placed))
+        .select("*", F.explode(F.array(F.sort_array(placed))).alias(windows))
+        .withColumn(with_words, lines)
         .withColumns({
             "n_words": F.size(words).cast("long"),
             "word_chars": F.length(F.array_join(words, "")).cast("long"),
             "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "n_repeat_words": repeated_words(words, F.col("_windows")),
+            "n_dup_lines": (F.size(with_words) - F.size(F.array_distinct(with_words))).cast("long"),
+            "n_repeat_words": repeated_words(words, F.col(windows)),
             "llr": F.coalesce(F.aggregate(weighed, F.lit(0.0), lambda total, x: total + x)
                               / F.nullif(2 * F.size(words), F.lit(0)), F.lit(0.0))}))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return (measured.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= threshold))
-            .drop("_words", "_placed", "_windows", "_lines"))
+            .drop(held, placed, windows, with_words))

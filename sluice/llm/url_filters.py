@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.llm.exchange import unused_names
+
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """(list, rule, valid_from, valid_to) from entries (list, rule, action, listed_on); valid_to is null while open.
@@ -45,20 +47,20 @@ def filter_captures(captures: DataFrame, entries: DataFrame, url_column: str = "
     sorted. An entry holds from the start of its day until the day of its removal. A rule is a whole URL or a domain,
     which covers its subdomains; case doesn't matter. A capture without a URL or time is never blocked.
     """
-    captures = captures.drop("blocked", "lists").withColumns(
-        {"_url": F.col(url_column), "_day": F.to_date(F.col(time_column))})
-    seen = captures.select("_url", "_day").where("_url is not null and _day is not null").distinct()
-    named = seen.withColumn("rule", F.explode(url_rules(F.col("_url"))))
+    url, day = unused_names(captures, "url", "day")
+    captures = captures.withColumns({url: F.col(url_column), day: F.to_date(F.col(time_column))}).drop("blocked", "lists")
+    seen = captures.select(url, day).where(F.col(url).isNotNull() & F.col(day).isNotNull()).distinct()
+    named = seen.withColumn("rule", F.explode(url_rules(F.col(url))))
     intervals = validity_intervals(entries)
-    asked = named.select("rule", "_day").distinct().join(intervals.select("list", "rule").distinct(), "rule")
+    asked = named.select("rule", day).distinct().join(intervals.select("list", "rule").distinct(), "rule")
     order = Window.partitionBy("list", "rule").orderBy("day", "asks")
     state = F.struct("valid_from", "valid_to")
     active = (
         intervals.select("list", "rule", F.col("valid_from").alias("day"), F.lit(False).alias("asks"), state.alias("state"))
-        .unionByName(asked.select("list", "rule", F.col("_day").alias("day"), F.lit(True).alias("asks")), True)
+        .unionByName(asked.select("list", "rule", F.col(day).alias("day"), F.lit(True).alias("asks")), True)
         .withColumn("state", F.last("state", ignorenulls=True).over(order))
         .where("asks and state is not null and (state.valid_to is null or day < state.valid_to)")
-        .select("rule", F.col("day").alias("_day"), "list"))
-    hits = named.join(active, ["rule", "_day"]).groupBy("_url", "_day").agg(F.sort_array(F.collect_set("list")).alias("lists"))
-    return captures.join(hits, ["_url", "_day"], "left").drop("_url", "_day").withColumns(
+        .select("rule", F.col("day").alias(day), "list"))
+    hits = named.join(active, ["rule", day]).groupBy(url, day).agg(F.sort_array(F.collect_set("list")).alias("lists"))
+    return captures.join(hits, [url, day], "left").drop(url, day).withColumns(
         {"blocked": F.col("lists").isNotNull(), "lists": F.coalesce("lists", F.array().cast("array<string>"))})

@@ -84,9 +84,10 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url
     ranges = ranges or partitions(pages.sparkSession)
     bounds = range_bounds(pages, id_column, ranges)
 
+    # A column that holds a null would arrive as floats, which can't tell large ids apart.
     @F.pandas_udf("int")
     def placed(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(bounds, ids.fillna(-1).to_numpy(np.int64), "right"))
+        return pd.Series(np.searchsorted(bounds, ids.to_numpy(np.int64), "right"))
 
     rows = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url_column).alias("url"),
                         F.encode(F.coalesce(F.col(payload_column), F.lit("")), "UTF-8").alias("payload")).withColumn(
@@ -96,7 +97,8 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url
     # Only notes on who revisits whom are joined; they reach the writer just before their page, and payloads move once.
     notes = rows.select("id", "sha").join(first, "sha").where(~F.col("id").eqNullSafe(F.col("first"))).select(
         "id", "sha", F.col("first").alias("refers_to")).distinct()
-    sorted_rows = (rows.unionByName(notes, allowMissingColumns=True).withColumn("range", placed("id"))
+    sorted_rows = (rows.unionByName(notes, allowMissingColumns=True).withColumn("range", placed(
+        F.coalesce("id", F.lit(-1))))
                    .select("range", "id", "url", "payload", "refers_to", "sha").repartitionById(ranges, F.col("range"))
                    .sortWithinPartitions("range", "id", "sha", F.col("payload").isNotNull(), "url"))
 

@@ -262,3 +262,17 @@ def test_rows_without_ids_and_repeated_rows(spark):
     assert removed == {(None, len(text.encode())): 1, (None, 0): 1, (4, 0): 2}
     assert Counter(r.n_words for r in backoff_scores(docs).collect()) == {80: 3, 3: 1}
     assert mix_sources(docs).count() == 4 and judge_documents(docs, docs.select("doc_id")).count() == 4
+
+
+def test_documents_without_ids_reach_their_targets(spark):
+    rows = [(None, " ".join(["word"] * 99 + [f"x{i}"]), f"s{i % 3}") for i in range(3000)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    for r in got.groupBy("target").agg({"taken": "sum"}).collect():
+        assert abs(r[1] - r.target) <= 100
+
+
+def test_quality_keeps_columns_with_names_like_its_own(spark):
+    docs = spark.createDataFrame([(1, "some text", "a", 2, "c", "d")],
+                                 "doc_id long, text string, _words string, _placed int, _windows string, _lines string")
+    row = judge_documents(docs, docs.select("doc_id")).first()
+    assert tuple(row)[:6] == (1, "some text", "a", 2, "c", "d") and row.n_words == 2

@@ -45,6 +45,25 @@ def test_small_payloads_are_no_revisits_and_empty_table(spark):
     assert read_archive(spark, folder).count() == 0
 
 
+def test_large_ids_beside_missing_ones(spark):
+    pages = [(2 ** 60 + i if i % 2 else None, f"http://a.example/{i}", "<p>the same</p>") for i in range(400)]
+    folder = work_folder(spark)
+    write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), folder, ranges=7)
+    got = read_archive(spark, folder)
+    assert [r.page_id for r in got.where("record_type = 'response'").collect()] == [2 ** 60 + 1]
+    assert got.where(f"refers_to = {2 ** 60 + 1}").count() == 399
+
+
+def test_captures_keep_their_columns_and_rows(spark):
+    captures = spark.sql("""select 1 as id, 'http://x.org/' as url, timestamp'2024-06-01' as fetched_at, 'u' as _url,
+        'd' as _day, 'l' as list, 'r' as rule""")
+    entries = spark.sql("select 'bad' as list, 'x.org' as rule, 'add' as action, date'2024-01-01' as listed_on")
+    got = filter_captures(captures.union(captures), entries)
+    assert [tuple(r)[3:] for r in got.collect()] == [("u", "d", "l", "r", ["bad"], True)] * 2
+    assert filter_captures(captures.limit(0), entries).collect() == []
+    assert [r.blocked for r in filter_captures(captures, entries.limit(0)).collect()] == [False]
+
+
 def test_captures_meet_the_lists_of_their_day(spark):
     entries = [("bad", "Example.com", "add", "2024-02-01"), ("bad", "example.com", "remove", "2024-03-01"),
                ("bad", "example.com", "add", "2024-04-01"), ("bad", "example.com", "add", "2024-05-01"),
