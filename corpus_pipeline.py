@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import chunk_dedup, decontaminate, jaccard_join, mixing, quality
-from sluice.llm.exchange import saved, work_folder
+from sluice.llm.exchange import saved, unused_names, work_folder
 from sluice.llm.queries import read, trusted_documents
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add a key that also tells rows without an id apart, and rows that repeat an id with another text."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a key that also tells rows without an id apart, and rows that repeat an id with another text; and its name."""
+    key, = unused_names(docs, "row_key")
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")), key
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -22,13 +23,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and one without an id if none has any."""
-    keyed = with_row_key(docs)
-    groups = jaccard_join.similar_documents(keyed.select("row_key", "text"), id_column="row_key").select(
-        F.col("doc_id").alias("row_key"), "component_id").distinct()
-    first = groups.join(keyed.select("row_key", "doc_id").distinct(), "row_key").groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first"))
-    kept = keyed.join(first.select("first.row_key"), "row_key", "left_semi")
-    return kept.dropDuplicates(["row_key"]).select(docs.columns)
+    keyed, key = with_row_key(docs)
+    groups = jaccard_join.similar_documents(keyed.select(key, "text"), id_column=key).select(
+        F.col("doc_id").alias(key), "component_id").distinct()
+    first = groups.join(keyed.select(key, "doc_id").distinct(), key).groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key)).alias("first"))
+    kept = keyed.join(first.select(f"first.{key}"), key, "left_semi")
+    return kept.dropDuplicates([key]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -39,10 +40,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    keyed = with_row_key(docs)
-    leaks = decontaminate.benchmark_matches(keyed, read(spark, source_dir, "benchmark"), id_column="row_key")
-    return keyed.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(
-        docs.columns)
+    keyed, key = with_row_key(docs)
+    leaks = decontaminate.benchmark_matches(keyed, read(spark, source_dir, "benchmark"), id_column=key)
+    return keyed.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
