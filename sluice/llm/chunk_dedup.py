@@ -1,8 +1,9 @@
 """Removal of repeated passages by content-defined chunking.
 
-A chunk starts at each word that has the smallest hash in some window of words. Copies of a passage are cut alike except
-within a window's reach of their ends, and no chunk is longer than a window, so what a passage can lose is bounded.
-Spans of several chunks are deduplicated by digest: the document with the smallest id keeps a span, and in larger ones
+A gear hash rolls over the text, and a chunk starts at each word where it is smallest in some window of words. What is
+inserted before a passage moves no cut inside it: copies are cut alike except within a window's reach of their ends. No
+chunk is longer than a window, so what a passage can lose is bounded. Neighbouring chunks are deduplicated together by
+digest, as one of them may be a common phrase: the document with the smallest id keeps a span, and in larger ones
 overlapping repeated spans join to runs, which go once they hold enough words.
 """
 
@@ -13,19 +14,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.arrays import mix, prefix_hash, segments, span_hash, text_blocks, values, word_spans
+from sluice.llm.arrays import BYTE_CODES, mix, prefix_hash, segments, span_hash, text_blocks, values, word_spans
 from sluice.llm.exchange import by_document, dealt, document_key, pack, partitions, saved, unpack, work_folder
 
 REPEATED = {"doc": "i8", "tag": "i4", "start": "i4", "size": "i4"}
 SPANS = {"digest": "u8"} | REPEATED
 
 
-def chunk_edges(sums: np.ndarray, data: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
-    """Where chunks start and end in a block of texts with the running hash `sums`; every text has an edge at its ends."""
-    starts, ends, first = word_spans(data, offsets)
+#: Bytes that the gear hash looks back on, its own included, and how many words can start before it has seen them all.
+GEAR_BYTES, GEAR_WORDS = 8, 4
+GEAR = (BYTE_CODES >> np.uint64(48)).astype(np.uint16)
+
+
+def gear_hash(data: np.ndarray) -> np.ndarray:
+    """Gear rolling hash at every byte: the last one shifted by two bits, plus the byte's number.
+
+    Of 16 bits, a byte's share is gone after eight steps; so all places are computed at once, by doubling.
+    """
+    rolled = GEAR[data]
+    for reach in (1, 2, 4):
+        longer = rolled.copy()
+        longer[reach:] += rolled[:-reach] << np.uint16(2 * reach)
+        rolled = longer
+    return rolled
+
+
+def chunk_edges(data: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
+    """Where chunks start and end in a block of texts; every text has an edge at its ends."""
+    starts, _, first = word_spans(data, offsets)
     if len(starts) < window:
         return np.unique(offsets)
-    words, text = span_hash(sums, starts, ends), segments(first)
+    words, text = gear_hash(data)[starts], segments(first)
+    words[starts - offsets[text] < GEAR_BYTES - 1] = np.iinfo(np.uint16).max  # what stands before a text must not count
     least = np.lib.stride_tricks.sliding_window_view(words, window).argmin(1)
     least += np.arange(len(least))
     return np.union1d(starts[least[text[window - 1:] == text[:len(least)]]], offsets)
@@ -37,14 +57,15 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
 
     Returns all columns of `docs` with the text as it is left, and the columns removed_bytes and removed_runs (a column
     of `docs` with one of these names is replaced). A passage loses all but at most `min_words` words at its two ends
-    together, so passages of twice `min_words` are sure to be found. Null and empty texts stay as they are. A row without an id counts as having the largest, and rows that share an id don't cut
-    each other.
+    together, so passages of twice `min_words` are sure to be found. Null and empty texts stay as they are. A row without an id counts as having
+    the largest, and rows that share an id don't cut each other.
     """
     spark = docs.sparkSession
     count, folder = partitions(spark), work_folder(spark)
-    # Copies agree from the first edge that lies a window inside to the last one, so all but 4 * window - 3 words count.
+    # Copies agree from the first edge that lies a window behind the gear hash's reach to the last one a window before the
+    # end, so all but GEAR_WORDS + 4 * window - 3 words count.
     # A run of `min_words` words has at least `joined` chunks.
-    window = max(1, (min_words + 3) // 4)
+    window = max(1, (min_words + 3 - GEAR_WORDS) // 4)
     joined = max(1, -(-min_words // window))
     docs = docs.drop("removed_bytes", "removed_runs")
     keyed = docs.select(F.struct("*").alias("row"), *document_key(id_column, text_column),
@@ -53,7 +74,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     def spans(batches):
         for rows, data, offsets in text_blocks(batches):
             sums = prefix_hash(data)
-            edges = chunk_edges(sums, data, offsets, window)
+            edges = chunk_edges(data, offsets, window)
             start, end = edges[:-joined], edges[joined:]
             text = np.searchsorted(offsets, start, "right") - 1
             whole = end <= offsets[np.minimum(text + 1, len(offsets) - 1)]
