@@ -8,7 +8,8 @@ more than one document:
    have equal digits, and neighbouring suffixes mostly share theirs, so runs of suffixes are dealt out, not suffixes:
    about one row for 16 bytes of text.
 2. The second digit is the hash of all that a run's suffixes cover. Where it repeats, the whole run repeats.
-3. In groups that are still mixed, the suffixes of each distinct run are sorted one by one by their full 50 bytes.
+3. In groups that are still mixed, the suffixes of each distinct run are sorted one by one by their full 50 bytes,
+   told by two independent hashes with 96 bits together: a chance match among 10^12 suffixes is unlikely (below 1e-4).
 
 Most text leaves after the first digit. A string that many documents share adds a row for each, never pairs.
 """
@@ -23,12 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.arrays import prefix_hash, span_hash, text_blocks, values
+from sluice.llm.arrays import BYTE_CODES, mix, prefix_hash, span_hash, text_blocks, values
 from sluice.llm.exchange import (by_document, dealt, document_key, gathered, pack, partitions,
                                  saved, unpack, work_folder)
 
-RUNS = {"first": "u8", "second": "u4", "doc": "i8", "tag": "i4", "start": "i4", "size": "i4"}
-SUFFIXES = {"whole": "u8", "doc": "i8", "tag": "i4", "start": "i4"}
+RUNS = {"first": "u8", "second": "u8", "doc": "i8", "tag": "i4", "start": "i4", "size": "i4"}
+SUFFIXES = {"whole": "u8", "again": "u4", "doc": "i8", "tag": "i4", "start": "i4"}
+
+#: For a hash of the same bytes that is independent of the usual one.
+SECOND_CODES = mix(np.arange(257, 513, dtype=np.uint64))
 
 
 def _least_in_window(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -57,7 +61,7 @@ def suffix_runs(data: np.ndarray, offsets: np.ndarray, depth: int, digit: int):
     start = np.flatnonzero(new | np.diff(inner, prepend=False))
     stop = np.append(start[1:], len(first))
     start, stop = start[inner[start]], stop[inner[start]]
-    second = (span_hash(sums, start, stop - 1 + depth) >> np.uint64(32)).astype(np.uint32)
+    second = span_hash(sums, start, stop - 1 + depth)
     return np.searchsorted(offsets, start, "right") - 1, start, stop - start, first[start], second
 
 
@@ -109,22 +113,23 @@ def repeated_spans(texts: DataFrame, folder: str, depth: int, digit: int) -> Dat
                 data = np.frombuffer(batch.column(batch.schema.get_field_index("text"))[row].as_py().encode(), np.uint8)
                 start, size = gathered(batch, row, "start", "size")
                 at = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
-                parts.append((span_hash(prefix_hash(data), at, at + depth), np.full(len(at), doc[row]),
+                whole, again = (span_hash(prefix_hash(data, codes), at, at + depth) for codes in (BYTE_CODES, SECOND_CODES))
+                parts.append((whole, (again >> np.uint64(32)).astype(np.uint32), np.full(len(at), doc[row]),
                               np.full(len(at), tag[row], np.int32), at.astype(np.int32)))
                 if row == batch.num_rows - 1 or sum(len(p[0]) for p in parts) > 1 << 20:
-                    whole, docs, tags, at = (np.concatenate(x) for x in zip(*parts, strict=True))
+                    whole, again, docs, tags, at = (np.concatenate(x) for x in zip(*parts, strict=True))
                     parts = []
                     if len(whole):
-                        yield pack(whole, count, {"whole": whole, "doc": docs, "tag": tags, "start": at})
+                        yield pack(whole, count, {"whole": whole, "again": again, "doc": docs, "tag": tags, "start": at})
 
     def equal_suffixes(batches):
         x = unpack(batches, SUFFIXES)
         if not len(x["doc"]):
             return
-        order = np.lexsort((x["doc"], x["whole"]))
+        order = np.lexsort((x["doc"], x["again"], x["whole"]))
         x = {k: v[order] for k, v in x.items()}
         new = np.ones(len(order), dtype=bool)
-        new[1:] = x["whole"][1:] != x["whole"][:-1]
+        new[1:] = (x["whole"][1:] != x["whole"][:-1]) | (x["again"][1:] != x["again"][:-1])
         rows = x["doc"] > x["doc"][np.flatnonzero(new)][np.cumsum(new) - 1]
         if rows.any():
             yield by_document(x["doc"][rows], x["tag"][rows], {
