@@ -133,11 +133,26 @@ def detections(text: str) -> list[tuple[int, int, str]]:
         if any(key in text for key in gate.split("|")):
             found += [(priority, m.start(), m.end(), label) for priority, label, pattern in group
                       for m in pattern.finditer(text)]
+    # One sweep from left to right: of each rule at most one detection is open, so long texts cost no more a word. What a
+    # dropped detection covers, the one that dropped it covers too.
     kept: list[tuple[int, int, str]] = []
-    for _, start, end, label in sorted(found, key=lambda x: (x[0], x[1], -x[2])):
-        if not any(a <= start and end <= b for a, b, _ in kept):
+    ahead: list[tuple[int, int]] = []
+    for priority, start, end, label in sorted(found, key=lambda x: (x[1], -x[2], x[0])):
+        ahead = [(rank, last) for rank, last in ahead if last > start]
+        if not any(rank < priority and last >= end for rank, last in ahead):
             kept.append((start, end, label))
-    return sorted(kept)
+        ahead.append((priority, end))
+    return kept
+
+
+def covered_words(text: str, found: list[tuple[int, int, str]]) -> int:
+    """How many words of a text lie in detections, which come in the order of their starts; shared words count once."""
+    words = done = 0
+    for start, end, _ in found:
+        if end > done:
+            words += text.count(" ", max(start, done), end) + (start >= done)
+            done = end
+    return words
 
 
 def scan_text(text: str | None) -> tuple:
@@ -146,16 +161,19 @@ def scan_text(text: str | None) -> tuple:
     joined = f" {' '.join(words)} "
     places, base = [], set()
     for phrase, label in PHRASES:
+        word = counted = 0
         at = joined.find(f" {phrase} ")
         while at >= 0:
-            places.append(joined.count(" ", 0, at + 1) - 1)
+            word += joined.count(" ", counted, at)
+            counted = at
+            places.append(word)
             base.add(label)
             at = joined.find(f" {phrase} ", at + 1)
     found = detections(joined[1:-1])
-    covered = sum(joined.count(" ", a, b) + 1 for a, b, _ in found)
+    covered = covered_words(joined[1:-1], found)
     labels = base | {label for _, _, label in found}
     return (len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),
-            ",".join(sorted(labels)), min(1.0, covered / len(words)) if words else 0.0)
+            ",".join(sorted(labels)), covered / len(words) if words else 0.0)
 
 
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

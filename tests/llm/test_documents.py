@@ -9,12 +9,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from sluice.llm.chunk_dedup import remove_repeated_passages
+from sluice.llm.chunk_dedup import GEAR, chunk_edges, gear_hash, remove_repeated_passages
 from sluice.llm.decontaminate import benchmark_matches
 from sluice.llm.jaccard_join import similar_documents, size_classes
-from sluice.llm.licenses import scan_licenses, scan_text
+from sluice.llm.licenses import covered_words, detections, rules, scan_licenses, scan_text
 from sluice.llm.lm_scores import backoff_scores
 from sluice.llm.mixing import mix_sources
 from sluice.llm.quality import judge_documents
@@ -145,6 +146,31 @@ def test_passages_of_twice_the_least_words_are_always_cut(spark):
     assert all(25 <= 130 - len(got[i][1].split()) <= 50 for i in got if i % 2)
 
 
+def test_insertions_do_not_move_chunks_behind_them():
+    rng = random.Random(2)
+    passage = " ".join(sentence(rng, 300)).encode()
+
+    def cuts(before: bytes) -> set[int]:
+        data = np.frombuffer(before + passage, np.uint8)
+        return {int(at) - len(before) for at in chunk_edges(data, np.array([0, len(data)]), 6)}
+
+    reach = len(b" ".join(passage.split()[:4 + 2 * 6]))
+    alone = {at for at in cuts(b"") if at > reach}
+    assert len(alone) > 60
+    for before in (b"x", b"one more ", " ".join(sentence(rng, 50)).encode() + b" "):
+        assert {at for at in cuts(before) if at > reach} == alone
+
+
+def test_gear_hash_rolls_over_eight_bytes():
+    data = np.frombuffer(random.Random(1).randbytes(200), np.uint8)
+    rolled, expected = 0, []
+    for byte in data:
+        rolled = (4 * rolled + int(GEAR[byte])) % 65536
+        expected.append(rolled)
+    assert gear_hash(data).tolist() == expected
+    assert gear_hash(data[50:])[7:].tolist() == expected[57:]
+
+
 def test_pairs_of_many_distinct_words_stay_unseen(spark):
     texts = [" ".join(f"w{i}x{k}" for k in range(50_000)) for i in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -230,6 +256,31 @@ def test_short_license_forms(text, labels):
     assert scan_text(text)[5] == labels
 
 
+def test_license_detections_match_all_pairs_of_matches():
+    rng = random.Random(3)
+    parts = ["gpl", "gnu general public license", "version 2", "v3", "or later", "mit license", "cc by sa 4 0", "cc by", "of the",
+             "spdx license identifier", "apache license", "2 0", "creative commons attribution", "lgpl 2 1", "word"]
+    for _ in range(60):
+        text = " ".join(rng.choices(parts, k=40))
+        found = sorted((priority, m.start(), -m.end(), label) for group in rules().values()
+                       for priority, label, pattern in group for m in pattern.finditer(text))
+        kept = []
+        for _, start, end, label in found:
+            if not any(a <= start and -end <= b for a, b, _ in kept):
+                kept.append((start, -end, label))
+        got = detections(text)
+        assert sorted(got) == sorted(kept)
+        words = [m.start() for m in re.finditer("[^ ]+", text)]
+        assert covered_words(text, got) == sum(any(a <= at < b for a, b, _ in kept) for at in words)
+
+
+def test_long_text_full_of_license_notices():
+    text = "Licensed under the MIT License, all rights reserved. " * 20_000
+    words, places, first, last, base, labels, score = scan_text(text)
+    assert (words, places, first, last, base, labels) == (160_000, 20_000, 5, 159_997, "reserved", "mit,reserved")
+    assert 0 < score <= 1
+
+
 def test_quality_measures_match_brute_force(docs, rows):
     trusted = docs.where("doc_id < 30").select("doc_id")
     frame = judge_documents(docs, trusted)
