@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.arrays import mix, segments, text_blocks, word_hashes
+from sluice.llm.exchange import saved, work_folder
 
-#: Shorter items are too short to tell from chance.
-LEAST_WORDS = 8
+#: In shorter items an edit leaves too little to tell from chance, so they are found verbatim.
+EDITED_WORDS = 8
 #: Longest run that is looked up; longer unchanged runs hold one of this length.
 LONGEST_RUN = 8
 #: Items that one scan of the documents looks for; more items take more scans.
@@ -43,7 +44,7 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
 class RunIndex:
     """Runs of words of all items, by length."""
 
-    def __init__(self, items: list[tuple[int, str]], max_edits: int):
+    def __init__(self, items: list[tuple[int, str]], max_edits: int, least_words: int = 1):
         self.ids = [i for i, _ in items]
         texts = [(text or "").encode() for _, text in items]
         offsets = np.cumsum([0, *map(len, texts)])
@@ -51,11 +52,11 @@ class RunIndex:
         self.words = [(words[a:b] >> np.uint64(32)).astype(np.uint32)
                       for a, b in zip(first[:-1], first[1:], strict=True)]
         self.sizes = np.diff(first)
-        self.most = self.sizes * max_edits // 100
+        self.most = np.where(self.sizes < EDITED_WORDS, 0, self.sizes * max_edits // 100)
         lengths = np.clip(-(-(self.sizes - self.most) // (self.most + 1)), 1, LONGEST_RUN)
         self.tables = []
-        for length in np.unique(lengths[self.sizes >= LEAST_WORDS]).tolist():
-            chosen = np.flatnonzero((lengths == length) & (self.sizes >= LEAST_WORDS))
+        for length in np.unique(lengths[self.sizes >= max(least_words, 1)]).tolist():
+            chosen = np.flatnonzero((lengths == length) & (self.sizes >= max(least_words, 1)))
             keys = [run_hashes(self.words[i], length) for i in chosen]
             owner = np.repeat(chosen, [len(k) for k in keys])
             place = np.concatenate([np.arange(len(k)) for k in keys])
@@ -84,6 +85,9 @@ class RunIndex:
             return []
         order = np.lexsort((begin, item, text))
         text, item, begin = text[order], item[order], begin[order]
+        # A short item is its own run, so its first place in a text is enough.
+        needed = np.append(True, (text[1:] != text[:-1]) | (item[1:] != item[:-1])) | (self.sizes[item] >= EDITED_WORDS)
+        text, item, begin = text[needed], item[needed], begin[needed]
         start = np.maximum(first[text], begin - self.most[item])
         end = np.minimum(first[text + 1], begin + self.sizes[item] + self.most[item])
         new = np.append(True, (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (start[1:] > end[:-1]))
@@ -105,23 +109,27 @@ def edits_within(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, in
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                      item_column: str = "item_id", item_text_column: str = "text", max_edits: int = 20) -> DataFrame:
+                      item_column: str = "item_id", item_text_column: str = "text", max_edits: int = 20,
+                      least_words: int = 1) -> DataFrame:
     """Find all items that stand in a document with at most `max_edits` per cent of their words edited.
 
     Returns one row for each document and item found in it: doc_id, item_id, end_word (where the best match ends) and
     edits. Words are compared with A-Z in lower case. Texts without words match nothing. Items with fewer than eight
-    words are too short to tell from chance and are left out. Each document is searched in its own task; the items
-    travel there in blocks of bounded size. Further columns are ignored.
+    words are found verbatim only, and those with fewer than `least_words` are left out. A row without an id has matches
+    with a null doc_id. Each document is searched in its own task; the items travel there in blocks of bounded size, one
+    scan of the documents after the other. Further columns are ignored.
     """
     items = benchmark.select(F.col(item_column).cast("long"), F.col(item_text_column)).where(
         F.col(item_text_column).isNotNull())
     blocks = max(1, -(-items.count() // ITEMS_A_SCAN))
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    out = None
+    folder, out = work_folder(docs.sparkSession), None
     for block in range(blocks):
         mine = items.where(F.pmod(F.xxhash64(items[0]), F.lit(blocks)) == block).collect()
-        index = RunIndex(sorted((tuple(r) for r in mine), key=str), max_edits)
+        index = RunIndex(sorted((tuple(r) for r in mine), key=str), max_edits, least_words)
         found = texts.mapInArrow(_search(index), "doc_id long, item_id long, end_word long, edits long")
+        if blocks > 1:
+            found = saved(found, f"{folder}/matches-{block}")
         out = found if out is None else out.union(found)
     return out
 

@@ -217,6 +217,18 @@ def test_benchmark_items_are_found_up_to_the_most_edits(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i // 4) for i, _ in rows}
 
 
+def test_short_benchmark_items_are_found_verbatim(spark, monkeypatch):
+    monkeypatch.setattr("sluice.llm.decontaminate.ITEMS_A_SCAN", 2)  # several scans of the documents
+    items = [(0, "Two words"), (1, "seven words that stand in one text"), (2, "again"), (3, ""), (4, None), (None, "no id")]
+    texts = [(0, "here two WORDS, two words"), (1, "two other words, again and again " * 3), (2, None), (3, ""),
+             (4, "Seven words that stand in one text"), (5, "seven words that stood in one text"), (None, "no id")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = sorted(map(tuple, benchmark_matches(docs, benchmark).collect()), key=str)
+    assert found == sorted([(0, 0, 5, 0), (1, 2, 4, 0), (4, 1, 7, 0), (None, None, 2, 0)], key=str)
+    assert [tuple(r) for r in benchmark_matches(docs, benchmark, least_words=3).collect()] == [(4, 1, 7, 0)]
+
+
 def test_mix_reaches_targets_and_repeats(docs, rows):
     got = by_id(mix_sources(docs))
     assert got == by_id(mix_sources(docs.repartition(5)))
