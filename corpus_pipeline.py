@@ -39,9 +39,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark; items under eight words also stand in clean text by chance."""
     keyed, key = with_row_key(docs)
-    leaks = decontaminate.benchmark_matches(keyed, read(spark, source_dir, "benchmark"), id_column=key)
+    leaks = decontaminate.benchmark_matches(keyed, read(spark, source_dir, "benchmark"), id_column=key,
+                                            least_words=8)
     return keyed.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)
 
 
