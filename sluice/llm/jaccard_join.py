@@ -30,6 +30,8 @@ SMALL_SET, PART_SHINGLES, SHARED_PARTS = 64, 10, 20
 BLOCK_SHINGLES = 2_000_000
 #: Cost of a binary search against that of merging an entry; sets how many lists count as long.
 PROBE_COST = 0.0085
+#: 64-bit words of the sketch that tells sets with too many different shingles.
+SKETCH_WORDS = 16
 #: Bits of the table that tells most documents without candidates before their texts are moved; 2 MB at any size.
 FILTER_BITS = 1 << 24
 
@@ -110,19 +112,30 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
 
+def parity_sketches(hashes: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
+    """One row of bits for each set: each shingle flips one, so two rows differ in no more bits than sets in shingles."""
+    out, place = np.zeros(count * SKETCH_WORDS, np.uint64), mix(hashes)
+    word = (place >> np.uint64(6)) % np.uint64(SKETCH_WORDS)
+    np.bitwise_xor.at(out, owner * SKETCH_WORDS + word.astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return out.reshape(count, SKETCH_WORDS)
+
+
 def search(sets: list[np.ndarray], asks: np.ndarray, held: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """T-occurrence search: links between sets that ask and sets that the index holds, one for each new connection.
 
     Pairs that earlier links already connect aren't looked up again, so a group of n similar sets gives n - 1 links.
+    In a group with much text in common every list is long. Where merging would read more entries than there are sets,
+    sketches first tell which sets can be similar at all, and if these are few, every list is probed for them alone.
     """
     sizes = np.array([len(s) for s in sets])
-    numbers, inverse = np.unique(np.concatenate(sets), return_inverse=True)
+    hashes = np.concatenate(sets)
+    numbers, inverse = np.unique(hashes, return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), sizes)
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     entries = np.sort(inverse[held[owner]] * len(sets) + owner[held[owner]])
     lists = np.searchsorted(entries, np.arange(len(numbers) + 1) * len(sets))
     root = np.arange(len(sets))
-    links = []
+    sketches, links = None, []
     for query in np.flatnonzero(asks):
         mine = inverse[bounds[query]:bounds[query + 1]]
         n, lengths = len(mine), lists[mine + 1] - lists[mine]
@@ -130,9 +143,20 @@ def search(sets: list[np.ndarray], asks: np.ndarray, held: np.ndarray, percent:
         long = min(needed - 1, int(needed / (PROBE_COST * np.log(max(2, lengths.max())) + 1)))
         mine = mine[np.argsort(lengths, kind="stable")]
         short, long_lists = mine[:n - long], mine[n - long:]
-        merged = np.sort(np.concatenate([entries[lists[i]:lists[i + 1]] for i in short]) % len(sets), kind="stable")
-        first = np.flatnonzero(np.append(True, merged[1:] != merged[:-1])) if len(merged) else merged
-        found, times = merged[first], np.diff(np.append(first, len(merged)))
+        to_merge, found = (lists[short + 1] - lists[short]).sum(), None
+        if to_merge > len(sets):
+            if sketches is None:
+                sketches = parity_sketches(hashes, owner, len(sets))
+            apart = np.flatnonzero(held & (root != root[query]))
+            gaps = np.bitwise_count(sketches[apart] ^ sketches[query]).sum(1, dtype=np.int64)
+            near = apart[gaps * (100 + percent) <= (n + sizes[apart]) * (100 - percent)]
+            if len(near) * n <= to_merge:
+                found, times, long, long_lists = near, np.zeros(len(near), np.int64), needed, mine
+        if found is None:
+            merged = np.concatenate([entries[lists[i]:lists[i + 1]] for i in short]) % len(sets)
+            times = np.bincount(merged, minlength=len(sets)) if to_merge > len(sets) else None
+            found, times = (np.flatnonzero(times), times[times > 0]) if times is not None else np.unique(
+                merged, return_counts=True)
         keep = ((times >= needed - long) & (sizes[found] * 100 >= percent * n) & (n * 100 >= percent * sizes[found])
                 & (root[found] != root[query]))
         found, times = found[keep], times[keep]

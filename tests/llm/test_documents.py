@@ -7,6 +7,7 @@ import itertools
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ import pytest
 
 from sluice.llm.chunk_dedup import GEAR, chunk_edges, gear_hash, remove_repeated_passages
 from sluice.llm.decontaminate import benchmark_matches
-from sluice.llm.jaccard_join import similar_documents, size_classes
+from sluice.llm.jaccard_join import search, similar_documents, size_classes
 from sluice.llm.licenses import covered_words, detections, rules, scan_licenses, scan_text
 from sluice.llm.lm_scores import backoff_scores
 from sluice.llm.mixing import mix_sources
@@ -339,3 +340,20 @@ def test_quality_keeps_columns_with_names_like_its_own(spark):
                                  "doc_id long, text string, _words string, _placed int, _windows string, _lines string")
     row = judge_documents(docs, docs.select("doc_id")).first()
     assert tuple(row)[:6] == (1, "some text", "a", 2, "c", "d") and row.n_words == 2
+
+
+def test_search_of_many_sets_with_much_in_common():
+    """Sets just below the threshold share nearly all lists; telling them apart must not take a merge of all of these."""
+    rng = np.random.default_rng(3)
+    common = rng.integers(0, 1 << 63, 400).astype(np.uint64)
+    sets = [np.unique(np.append(common[rng.random(400) > 0.12], rng.integers(0, 1 << 63, 5).astype(np.uint64)))
+            for _ in range(1200)]
+    sets += [sets[i][5:] for i in range(0, 1200, 100)]
+    everyone = np.ones(len(sets), bool)
+    start = time.process_time()
+    links = search(sets, everyone, everyone, 90)
+    assert time.process_time() - start < 10
+    assert {(i // 100 + 1200, i) for i in range(0, 1200, 100)} <= {(max(x), min(x)) for x in links}
+    for a, b in links:
+        both = len(np.intersect1d(sets[a], sets[b]))
+        assert 100 * both >= 90 * (len(sets[a]) + len(sets[b]) - both)
