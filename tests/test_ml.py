@@ -58,6 +58,31 @@ def test_logistic_gd_curve_starts_at_ln2_and_falls(spark):
     assert all(curve[i][1] > curve[i + 1][1] for i in range(19))
 
 
+def test_logistic_gd_curve_matches_direct_descent_and_holds_equal_rows_once(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x = rng.integers(0, 3, (600, 2)).astype(float)
+    y = (x.sum(1) + rng.normal(size=600) > 2).astype(int)
+    step = ml._logistic_step
+    df = spark.createDataFrame([(*map(float, r), int(v)) for r, v in zip(x, y)], "a double, b double, y int")
+    points = spark.sparkContext.accumulator(0)
+
+    def counted(w, b):
+        run = step(w, b)
+
+        def counting(block):
+            points.add(len(block))
+            return run(block)
+        return counting
+    monkeypatch.setattr(ml, "_logistic_step", counted)
+    curve = ml.logistic_gd_curve(df, ["a", "b"], "y", 0.3, 30)
+    assert points.value == 9 * 30
+    w, b = np.zeros(2), 0.0
+    for _, loss in curve:
+        p = 1 / (1 + np.exp(-(x @ w + b)))
+        assert abs(loss + np.mean(y * np.log(p + 1e-9) + (1 - y) * np.log(1 - p + 1e-9))) < 1e-9
+        w, b = w - 0.3 * x.T @ (p - y) / len(y), b - 0.3 * np.mean(p - y)
+
+
 def test_ward_labels_are_nested_with_exact_group_counts():
     rng = np.random.default_rng(0)
     centres = np.vstack([rng.normal(c, 0.1, (10, 2)) for c in (0, 3, 6, 9)])
