@@ -121,3 +121,18 @@ def test_knn_and_silhouette_match_brute_force(spark):
     sampled, _ = nb.silhouette_scores(df, "id", ["a", "b"], "y", anchors=30)
     estimate = sum(sizes[c] * sampled.loc[sampled["y"] == c, "silhouette"].mean() for c in sizes) / len(arr)
     assert len(sampled) < 90 and abs(estimate - np.mean(expect)) < 0.1
+
+
+def test_knn_measures_equal_test_rows_once(spark, monkeypatch):
+    measured = spark.sparkContext.accumulator(0)
+    pairwise = nb._pairwise
+
+    def counted(a, b, squared=False):
+        measured.add(len(a))
+        return pairwise(a, b, squared)
+    monkeypatch.setattr(nb, "_pairwise", counted)
+    train = spark.createDataFrame([(i, float(i % 2), i % 2) for i in range(40)], "id long, a double, y int")
+    test = spark.createDataFrame([(i, float(i % 2), int(i % 2 and i % 5 > 0)) for i in range(200)],
+                                 "id long, a double, y int")
+    assert nb.knn_accuracy(train, test, "id", ["a"], "y", k=5) == (200, 180)
+    assert measured.value == 2
