@@ -136,3 +136,17 @@ def test_knn_measures_equal_test_rows_once(spark, monkeypatch):
                                  "id long, a double, y int")
     assert nb.knn_accuracy(train, test, "id", ["a"], "y", k=5) == (200, 180)
     assert measured.value == 2
+
+
+def test_silhouette_measures_equal_rows_once(spark, monkeypatch):
+    measured = spark.sparkContext.accumulator(0)
+    pairwise = nb._pairwise
+
+    def counted(a, b, squared=False):
+        measured.add(len(b))
+        return pairwise(a, b, squared)
+    monkeypatch.setattr(nb, "_pairwise", counted)
+    df = spark.createDataFrame([(i, float(i % 2), i % 2) for i in range(40)], "id long, a double, y int")
+    scores, sizes = nb.silhouette_scores(df, "id", ["a"], "y")
+    assert sizes == {0: 20, 1: 20} and (scores["silhouette"] == 1).all()
+    assert measured.value == 2
