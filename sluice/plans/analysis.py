@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sluice.functions import (daypart, parse_iso_timestamp, parse_mixed_timestamp, round_ratio_half_up,
                               sla_ratio, slugify_text, surrogate_key, url_host, url_parameter, url_path)
 from sluice.operators import stats as st
-from sluice.operators.relational import lookup
+from sluice.operators.relational import computed_once, lookup
 from sluice.operators.reshape import pivot, unpivot
 from sluice.plans.context import RequestWarehouse
 from sluice.plans.warehouse import FEATURE_COLUMNS, month_range
@@ -142,6 +142,7 @@ def monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Requests per submission month over the full month range, empty months as 0."""
     fact = RequestWarehouse(spark, source_dir).fact.filter(F.col("submitted_month_start").isNotNull())
     counts = fact.groupBy(F.col("submitted_month_start").alias("month_start")).agg(F.count(F.lit(1)).alias("requests"))
+    counts = computed_once(counts)
     months = spark.range(1).select(F.explode(month_range(counts, "month_start")).alias("month_start"))
     return months.join(counts, "month_start", "left").select(
         F.col("month_start").cast("date"), F.coalesce(F.col("requests"), F.lit(0)).cast("long").alias("requests"))
