@@ -87,13 +87,15 @@ def round_ratio_half_even_double(numerator, denominator, places: int):
 def sla_rate_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
     """SLA met percentage by channel, by digital flag and by priority, over labelled requests."""
     e = RequestWarehouse(spark, source_dir).enriched.filter(F.col("sla_met").isNotNull())
+    counts = computed_once(e.groupBy("channel_name", "is_digital", "priority").agg(
+        F.count(F.lit(1)).alias("judged"), F.sum("sla_met").alias("met")))
     groupings = [("channel", F.col("channel_name")),
                  ("digital", F.when(F.col("is_digital"), "true").when(~F.col("is_digital"), "false")),
                  ("priority", F.col("priority"))]
     parts = None
     for name, value in groupings:
-        g = (e.select(value.alias("group_value"), "sla_met").filter(F.col("group_value").isNotNull())
-             .groupBy("group_value").agg(F.count(F.lit(1)).alias("judged"), F.sum("sla_met").alias("met"))
+        g = (counts.select(value.alias("group_value"), "judged", "met").filter(F.col("group_value").isNotNull())
+             .groupBy("group_value").agg(F.sum("judged").alias("judged"), F.sum("met").alias("met"))
              .select(F.lit(name).alias("grouping"), "group_value", F.col("judged").cast("long"),
                      F.col("met").cast("long")))
         parts = g if parts is None else parts.unionByName(g)

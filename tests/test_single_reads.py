@@ -18,3 +18,7 @@ def test_monthly_volume_keeps_its_counts(spark, small_dir):
 def test_backlog_keeps_its_monthly_activity(spark, small_dir):
     w = RequestWarehouse(spark, small_dir)
     assert extract_scans(wh.department_backlog_mart(w.enriched, w.departments)) == 0
+
+
+def test_sla_rates_share_one_count(spark, small_dir):
+    assert extract_scans(analysis.sla_rate_by_group(spark, small_dir)) == 0
