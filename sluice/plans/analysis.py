@@ -127,7 +127,7 @@ def resolution_skew(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return st.corr_matrix(RequestWarehouse(spark, source_dir).features, FEATURE_VALUE_COLUMNS)
+    return st.corr_matrix(RequestWarehouse(spark, source_dir).published_features, FEATURE_VALUE_COLUMNS)
 
 
 def mann_whitney_digital(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,3 +22,10 @@ def test_backlog_keeps_its_monthly_activity(spark, small_dir):
 
 def test_sla_rates_share_one_count(spark, small_dir):
     assert extract_scans(analysis.sla_rate_by_group(spark, small_dir)) == 0
+
+
+def test_correlations_read_the_written_features(spark, small_dir, monkeypatch):
+    given = []
+    monkeypatch.setattr(analysis.st, "corr_matrix", lambda df, columns: given.append(df))
+    analysis.feature_correlation_matrix(spark, small_dir)
+    assert extract_scans(given[0]) == 0
