@@ -1,5 +1,6 @@
 """Queries that use an aggregate of the requests several times stage the requests once."""
 
+from sluice.operators import stats as st
 from sluice.plans import analysis
 from sluice.plans import warehouse as wh
 from sluice.plans.context import RequestWarehouse
@@ -20,6 +21,10 @@ def test_backlog_keeps_its_monthly_activity(spark, small_dir):
     assert extract_scans(wh.department_backlog_mart(w.enriched, w.departments)) == 0
 
 
+def test_histogram_keeps_its_value_counts(spark, small_dir):
+    assert extract_scans(st.histogram_tenths(RequestWarehouse(spark, small_dir).fact, "resolution_hours")) == 0
+
+
 def test_sla_rates_share_one_count(spark, small_dir):
     assert extract_scans(analysis.sla_rate_by_group(spark, small_dir)) == 0
 
