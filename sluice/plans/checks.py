@@ -8,6 +8,7 @@ so a re-run gives the same answer.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from dataclasses import replace
 from functools import reduce
 
@@ -37,15 +38,16 @@ FOREIGN_KEYS = [("service_id", "services"), ("channel_id", "channels"),
 def orphan_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged requests whose service, channel, district or department id has no dimension row."""
     w = RequestWarehouse(spark, source_dir)
-    staged = w.staged
-    parts = []
-    for key, dim in FOREIGN_KEYS:
-        bad = q.relationships(staged, key, w.table(dim), key)
-        parts.append(bad.select("request_id", F.lit(key).alias("key_column"), F.col(key).alias("key_value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    def named(key):
+        return F.struct(F.lit(key).alias("key_column"), F.col(key).alias("key_value"))
+
+    # All keys of a request at once, so that requests are staged once.
+    keys = w.staged.select("request_id", F.explode(F.array(*[named(key) for key, _ in FOREIGN_KEYS])).alias("key"))
+    known = reduce(DataFrame.unionByName, [w.table(dim).filter(F.col(key).isNotNull()).select(named(key).alias("key"))
+                                           for key, dim in FOREIGN_KEYS])
+    bad = q.relationships(keys.filter(F.col("key.key_value").isNotNull()), "key", known, "key")
+    return bad.select("request_id", "key.key_column", "key.key_value")
 
 
 def source_freshness(spark: SparkSession, source_dir: str, as_of: dt.datetime = FRESHNESS_AS_OF) -> DataFrame:

@@ -1,7 +1,7 @@
 """Queries that use an aggregate of the requests several times stage the requests once."""
 
 from sluice.operators import stats as st
-from sluice.plans import analysis
+from sluice.plans import analysis, checks
 from sluice.plans import warehouse as wh
 from sluice.plans.context import RequestWarehouse
 
@@ -29,6 +29,10 @@ def test_sla_rates_share_one_count(spark, small_dir):
     assert extract_scans(analysis.sla_rate_by_group(spark, small_dir)) == 0
 
 
+def test_orphans_of_all_keys_are_found_in_one_read(spark, small_dir):
+    assert extract_scans(checks.orphan_requests(spark, small_dir)) == 1
+
+
 def test_correlations_read_the_written_features(spark, small_dir, monkeypatch):
     given = []
     monkeypatch.setattr(analysis.st, "corr_matrix", lambda df, columns: given.append(df))
