@@ -1,6 +1,7 @@
 """Model helpers: split laws, gradient-descent curves, Ward nesting, nearest neighbours and silhouettes."""
 
 import numpy as np
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from sluice.operators import ml
@@ -150,3 +151,20 @@ def test_silhouette_measures_equal_rows_once(spark, monkeypatch):
     scores, sizes = nb.silhouette_scores(df, "id", ["a"], "y")
     assert sizes == {0: 20, 1: 20} and (scores["silhouette"] == 1).all()
     assert measured.value == 2
+
+
+def test_cut_tree_equals_trees_of_smaller_depth(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 30, (3000, 3)).astype(float)
+    y = ((x[:, 0] * x[:, 1] + 40 * rng.random(3000)) % 100 > 50).astype(float)
+    df = ml.assemble(spark.createDataFrame([(*map(float, r), float(t), i % 4 == 0) for i, (r, t) in enumerate(zip(x, y))],
+                                           "a double, b double, c double, label double, is_test boolean"), ["a", "b", "c"])
+    train = df.filter("not is_test").cache()
+    deep = DecisionTreeClassifier(maxDepth=7, seed=1).fit(train)
+    deep.save(f"{tmp_path}/tree")
+    got = ml.accuracy_by_depth(deep, spark.read.parquet(f"{tmp_path}/tree/data"), df, "label", ["is_test"], range(1, 8))
+    for depth in range(1, 8):
+        model = DecisionTreeClassifier(maxDepth=depth, seed=1).fit(train)
+        for part in (False, True):
+            expected = ml.accuracy(model.transform(df.filter(F.col("is_test") == part)), "label")
+            assert abs(got[(part,)][depth] - expected) < 1e-12
