@@ -140,6 +140,12 @@ def test_nightly_report_has_both_classes_and_means(spark, src, small_models):
     assert abs(rows["macro avg"].recall - (rows["missed"].recall + rows["met"].recall) / 2) <= 0.001
 
 
+def test_leakage_report_splits_the_requests_once(spark, src, monkeypatch):
+    calls, split = [], m._split_labelled
+    monkeypatch.setattr(m, "_split_labelled", lambda df: calls.append(1) or split(df))
+    assert m.logistic_fit_report(spark, src).count() == 3 and len(calls) == 1
+
+
 def test_cross_validation_beats_the_commoner_class(spark, src):
     rows = m.cross_validate_feature_counts(spark, src, ks=(2, 9), folds=3).collect()
     assert [r.k for r in rows] == [2, 9] and all(0.6 < r.mean_accuracy < 1 and r.std_accuracy < 0.1 for r in rows)
