@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.plans import modelling as m
 from sluice.plans.context import RequestWarehouse
@@ -140,6 +141,32 @@ def test_nightly_report_has_both_classes_and_means(spark, src, small_models):
     assert abs(rows["macro avg"].recall - (rows["missed"].recall + rows["met"].recall) / 2) <= 0.001
 
 
+@pytest.fixture
+def clustered(monkeypatch):
+    """The rows of every table that k-means is fitted on."""
+    sizes, fit = [], m.KMeans.fit
+
+    def counted(self, points):
+        sizes.append(points.count())
+        return fit(self, points)
+    monkeypatch.setattr(m.KMeans, "fit", counted)
+    return sizes
+
+
+def _three_times(spark, src, monkeypatch):
+    """Every request with its features three times, under different ids."""
+    rows = m._features(spark, src).dropna(subset=m.HONEST_FEATURES)
+    copies = rows.withColumn("request_id", F.explode(F.array(*[F.col("request_id") * 3 + i for i in range(3)])))
+    monkeypatch.setattr(m, "_features", lambda *_: copies)
+    return rows.count(), rows.select(*m.HONEST_FEATURES).distinct().count()
+
+
+def test_segments_hold_equal_requests_once(spark, src, clustered, monkeypatch):
+    requests, points = _three_times(spark, src, monkeypatch)
+    rows = m.kmeans_requests(spark, src).collect()
+    assert set(clustered) == {points} and sum(r["size"] for r in rows) == 3 * requests
+
+
 def test_leakage_report_splits_the_requests_once(spark, src, monkeypatch):
     calls, split = [], m._split_labelled
     monkeypatch.setattr(m, "_split_labelled", lambda df: calls.append(1) or split(df))
