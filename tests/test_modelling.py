@@ -167,6 +167,12 @@ def test_segments_hold_equal_requests_once(spark, src, clustered, monkeypatch):
     assert set(clustered) == {points} and sum(r["size"] for r in rows) == 3 * requests
 
 
+def test_ward_clusters_equal_requests_once_and_labels_all(spark, src, clustered, monkeypatch):
+    requests, points = _three_times(spark, src, monkeypatch)
+    labels = m.ward_hierarchical_clusters(spark, src)
+    assert clustered == [points] and labels.count() == labels.select("request_id").distinct().count() == 3 * requests
+
+
 def test_leakage_report_splits_the_requests_once(spark, src, monkeypatch):
     calls, split = [], m._split_labelled
     monkeypatch.setattr(m, "_split_labelled", lambda df: calls.append(1) or split(df))
