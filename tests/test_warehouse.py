@@ -4,7 +4,9 @@ import pytest
 
 from oracle import assert_same
 from sluice.plans import analysis, analysis_sql, checks, checks_sql, ingest, ingest_sql, warehouse_jobs
+from sluice.plans import warehouse as wh
 from sluice.plans import warehouse_sql as wsql
+from sluice.sources.tables import SCHEMAS, read_table
 
 CASES = [
     (warehouse_jobs.build_staging, wsql.STAGE_REQUESTS_SQL),
@@ -50,3 +52,11 @@ def test_test_suite_reports_34_verdicts(spark, small_dir):
     assert warn["severity"] == "warn" and warn["status"] in ("pass", "warn")
     assert all(r["status"] == ("pass" if r["failures"] == 0 else ("warn" if r["severity"] == "warn" else "fail"))
                for r in report.values())
+
+
+def test_copies_are_compared_as_landed(spark, small_dir):
+    plan = wh.stage_requests(read_table(spark, small_dir, "service_requests"))._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Window":
+        plan = plan.children().head()
+    # The landed columns, three parsed keys and whether the submission was parsed: no typed column is sorted and shuffled besides.
+    assert plan.children().head().output().size() == len(SCHEMAS["service_requests"]) + 4
