@@ -1,7 +1,7 @@
 """Queries that use an aggregate of the requests several times stage the requests once."""
 
 from sluice.operators import stats as st
-from sluice.plans import analysis, checks
+from sluice.plans import analysis, checks, notebook
 from sluice.plans import warehouse as wh
 from sluice.plans.context import RequestWarehouse
 
@@ -38,3 +38,7 @@ def test_correlations_read_the_written_features(spark, small_dir, monkeypatch):
     monkeypatch.setattr(analysis.st, "corr_matrix", lambda df, columns: given.append(df))
     analysis.feature_correlation_matrix(spark, small_dir)
     assert extract_scans(given[0]) == 0
+
+
+def test_cleaning_profiles_are_each_computed_once(spark, small_dir):
+    assert extract_scans(notebook.compare_cleaning_profiles(spark, small_dir)) == 2
